@@ -219,8 +219,8 @@ def rank_leaderboard(spark: SparkSession, data_dir: str, k: int = 10) -> DataFra
 
 
 RANK_LEADERBOARD_SQL = UNIFORM_RANKS_SQL + ",\n" + UNIFORM_ROWS + """
-SELECT CAST(row_number() OVER (ORDER BY rank DESC, page) AS INT) AS position, page, rank
-FROM uniform_rows ORDER BY rank DESC, page LIMIT 10"""
+SELECT CAST(row_number() OVER (ORDER BY round(rank, 12) DESC, page) AS INT) AS position, page, rank
+FROM uniform_rows ORDER BY round(rank, 12) DESC, page LIMIT 10"""
 
 
 def top_pages(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
@@ -229,9 +229,9 @@ def top_pages(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
 
 
 TOP_PAGES_SQL = WEIGHTED_RANKS_SQL + """
-SELECT CAST(row_number() OVER (ORDER BY rank DESC, page) AS INT) AS position, page, rank,
+SELECT CAST(row_number() OVER (ORDER BY round(rank, 12) DESC, page) AS INT) AS position, page, rank,
        page || ': ' || printf('%.5f', rank) AS label
-FROM r10 ORDER BY rank DESC, page LIMIT 10"""
+FROM r10 ORDER BY round(rank, 12) DESC, page LIMIT 10"""
 
 
 def sort_by_rank(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -240,7 +240,7 @@ def sort_by_rank(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 SORT_BY_RANK_SQL = WEIGHTED_RANKS_SQL + """
-SELECT row_number() OVER (ORDER BY rank DESC, page) AS position, page, rank FROM r10"""
+SELECT row_number() OVER (ORDER BY round(rank, 12) DESC, page) AS position, page, rank FROM r10"""
 
 
 def rank_movers(
@@ -331,8 +331,8 @@ vedges AS (
     AND trim(prev_page, ' ') <> trim(curr_page, ' ')
 )"""
     return graph_rank_sql(prefix, "SELECT 0 AS g, src, dst, weight FROM vedges", "uniform") + """
-SELECT CAST(row_number() OVER (ORDER BY rank DESC, page) AS INT) AS position, page, rank
-FROM r10 WHERE page IN (SELECT src FROM vedges) ORDER BY rank DESC, page LIMIT 10"""
+SELECT CAST(row_number() OVER (ORDER BY round(rank, 12) DESC, page) AS INT) AS position, page, rank
+FROM r10 WHERE page IN (SELECT src FROM vedges) ORDER BY round(rank, 12) DESC, page LIMIT 10"""
 
 
 VIEWS_PAGERANK_TOP10_SQL = _views_top10_sql()
