@@ -25,11 +25,15 @@ CONTAINER_FIELDS = ["file_name", "time_s", "container", "cpu_perc", "mem_usage",
 STATS_COLUMNS = ["run", "ts", "container", "cpu_pct", "mem_bytes", "mem_limit_bytes", "mem_pct"]
 
 
-def parse_container_samples(samples: DataFrame) -> DataFrame:
-    """Each distinct sample with its typed values; ``readable`` tells whether all parse."""
-    distinct = samples.dropDuplicates(CONTAINER_FIELDS)
+def parse_container_samples(samples: DataFrame, distinct: bool = True) -> DataFrame:
+    """Each distinct sample with its typed values; ``readable`` tells whether all parse.
+
+    With ``distinct=False`` the rows are typed as they come (a stream removes copies
+    with its own watermark-bounded state).
+    """
+    rows = samples.dropDuplicates(CONTAINER_FIELDS) if distinct else samples
     usage = F.col("mem_usage")
-    typed = distinct.select(
+    typed = rows.select(
         "file_name",
         "time_s",
         "container",
@@ -37,7 +41,7 @@ def parse_container_samples(samples: DataFrame) -> DataFrame:
         "mem_usage",
         "mem_perc",
         run_from_file(F.col("file_name"), CONTAINER_PREFIX).alias("run"),
-        F.timestamp_seconds(F.col("time_s")).alias("ts"),
+        (F.col("ts") if "ts" in rows.columns else F.timestamp_seconds(F.col("time_s"))).alias("ts"),
         percent_value(F.col("cpu_perc")).alias("cpu_pct"),
         size_bytes(usage_part(usage, 1)).alias("mem_bytes"),
         size_bytes(usage_part(usage, 2)).alias("mem_limit_bytes"),

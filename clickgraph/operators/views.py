@@ -71,8 +71,8 @@ def with_previous_page(views: DataFrame) -> DataFrame:
     )
 
 
-def view_pairs(views_with_prev: DataFrame) -> DataFrame:
-    """Each view as a clickstream row (before counting)."""
+def view_pairs(views_with_prev: DataFrame, *extra: str) -> DataFrame:
+    """Each view as a clickstream row (before counting), plus any ``extra`` columns."""
     kind = F.col("referrer_kind")
     followed = (kind == "link") & F.col("prev_view_page").isNotNull()
     source = F.lit(UNKNOWN_SOURCE[0])
@@ -81,6 +81,7 @@ def view_pairs(views_with_prev: DataFrame) -> DataFrame:
         source = F.when(kind == name, F.lit(pseudo)).otherwise(source)
         link_type = F.when(kind == name, F.lit(ltype)).otherwise(link_type)
     return views_with_prev.select(
+        *extra,
         "lang",
         utc_period(F.col("ts")).alias("period"),
         F.when(followed, F.col("prev_view_page")).otherwise(source).alias("prev_page"),
