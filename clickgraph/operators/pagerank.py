@@ -38,13 +38,14 @@ Plan shape, chosen for very large graphs:
 from __future__ import annotations
 
 import math
+import uuid
 from dataclasses import dataclass, field
 from typing import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickgraph.session import checkpoint_root
+from clickgraph.session import checkpoint_root, scratch_path
 
 UNIFORM = "uniform"
 WEIGHTED = "weighted"
@@ -76,6 +77,8 @@ class LinkGraph:
     group_sizes: DataFrame  # keys, n_sources, n_pages
     vertices: DataFrame | None = None  # keys, page, has_out
     user_keys: list[str] = field(default_factory=list)
+    pairs: DataFrame | None = None  # keys, src, dst, rows, w
+    partitions: int = 0
 
     def broadcast_hot(self) -> DataFrame:
         return F.broadcast(self.hot) if self.hot_rows <= HOT_BROADCAST_ROWS else self.hot
@@ -89,6 +92,17 @@ class RankResult:
     trace: list[DataFrame]  # per round: keys, round_no, pages, total_rank
 
 
+def _bucketed(df: DataFrame, cols: list[str], buckets: int, label: str) -> DataFrame:
+    """Write ``df`` as a table hash-bucketed by ``cols`` under the checkpoint folder and
+    read it back; joins on ``cols`` then keep its partitioning."""
+    spark = df.sparkSession
+    path = scratch_path(spark, label)
+    name = f"{label}_{uuid.uuid4().hex}"
+    (df.repartition(buckets, *cols).write.bucketBy(buckets, *cols)
+     .option("path", path).saveAsTable(name))
+    return spark.table(name)
+
+
 def _checkpoint(df: DataFrame) -> DataFrame:
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
@@ -101,28 +115,33 @@ def prepare_graph(
     with_vertices: bool = False,
     split_rows: int = SPLIT_ROWS,
 ) -> LinkGraph:
-    """Precompute the shares of ``edges`` (columns: keys, src, dst, weight)."""
+    """Precompute the shares of ``edges`` (columns: keys, src, dst, weight).
+
+    The edge rows are read once: they are merged per (src, dst) and stored with a
+    reliable checkpoint; every other table is derived from those pairs.
+    """
     user_keys = list(keys)
     if not user_keys:
         edges = edges.withColumn(GRAPH_KEY, F.lit(0))
         keys = [GRAPH_KEY]
     else:
         keys = list(keys)
-    pairs = edges.groupBy(*keys, "src", "dst").agg(
-        F.count(F.lit(1)).alias("rows"), F.sum("weight").alias("w")
+    pairs = _checkpoint(
+        edges.groupBy(*keys, "src", "dst").agg(F.count(F.lit(1)).alias("rows"), F.sum("weight").alias("w"))
     )
+    # One row per source; small next to the edges, kept in memory (recomputed from
+    # the checkpointed pairs if an executor is lost).
     sources = pairs.groupBy(*keys, "src").agg(
         F.sum("rows").alias("out_degree"),
         F.sum("w").alias("out_weight"),
         F.count(F.lit(1)).alias("targets"),
-    )
-    sources = _checkpoint(sources)
+    ).persist()
     hot = sources.where(F.col("targets") > split_rows).select(
         *keys, "src", F.ceil(F.col("targets") / F.lit(split_rows)).cast("int").alias("n_salts")
-    )
-    hot = _checkpoint(hot)
+    ).persist()
     hot_rows = hot.count()
     graph = LinkGraph(keys, share, None, hot, hot_rows, sources, None, user_keys=user_keys)
+    graph.pairs = pairs
     hot_b = graph.broadcast_hot()
 
     salted_pairs = pairs.join(hot_b, [*keys, "src"], "left").withColumn(
@@ -131,7 +150,7 @@ def prepare_graph(
             F.pmod(F.xxhash64("dst"), F.col("n_salts")).cast("int")
         ),
     )
-    salted_sources = _replicate_over_salts(sources, hot_b, keys, "src")
+    salted_sources = _replicate_over_salts(sources, hot_b, keys, "src", hot_rows)
     if share == WEIGHTED:
         share_col = F.coalesce(F.try_divide(F.col("w"), F.col("out_weight")), F.lit(0.0))
     else:
@@ -139,26 +158,45 @@ def prepare_graph(
     shares = salted_pairs.join(
         salted_sources.select(*keys, "src", "salt", "out_degree", "out_weight"), [*keys, "src", "salt"]
     ).select(*keys, "src", "salt", "dst", share_col.alias("share"))
-    graph.shares = _checkpoint(shares)
+    # The shares are stored as a table bucketed by the join key, so every round joins
+    # the rank rows to them without moving the shares again.
+    partitions = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    graph.partitions = partitions
+    join_cols = [*keys, "src", "salt"] if hot_rows else [*keys, "src"]
+    graph.shares = _bucketed(shares, join_cols, partitions, "pagerank_shares")
     graph.sources = sources.select(*keys, "src", "out_degree", "out_weight")
 
     n_sources = sources.groupBy(*keys).agg(F.count(F.lit(1)).alias("n_sources"))
     if with_vertices:
-        stacked = edges.select(*keys, F.col("src").alias("page"), F.lit(True).alias("o")).union(
-            edges.select(*keys, F.col("dst").alias("page"), F.lit(False).alias("o"))
+        stacked = pairs.select(*keys, F.col("src").alias("page"), F.lit(True).alias("o")).union(
+            pairs.select(*keys, F.col("dst").alias("page"), F.lit(False).alias("o"))
         )
-        vertices = stacked.groupBy(*keys, "page").agg(F.max("o").alias("has_out"))
-        graph.vertices = _checkpoint(vertices)
+        graph.vertices = _checkpoint(stacked.groupBy(*keys, "page").agg(F.max("o").alias("has_out")))
         n_pages = graph.vertices.groupBy(*keys).agg(F.count(F.lit(1)).alias("n_pages"))
         sizes = n_sources.join(n_pages, keys, "full")
     else:
         sizes = n_sources.withColumn("n_pages", F.lit(None).cast("bigint"))
-    graph.group_sizes = _checkpoint(sizes)
+    graph.group_sizes = sizes.persist()
     return graph
 
 
-def _replicate_over_salts(df: DataFrame, hot: DataFrame, keys: list[str], key: str) -> DataFrame:
+def link_targets(graph: LinkGraph) -> DataFrame:
+    """Each source's link targets with repeats, sorted, rebuilt from the merged pairs."""
+    keys = graph.keys
+    lists = graph.pairs.groupBy(*keys, "src").agg(
+        F.flatten(F.sort_array(F.collect_list(F.array_repeat(F.col("dst"), F.col("rows").cast("int"))))).alias(
+            "links"
+        )
+    )
+    return lists.select(*graph.user_keys, F.col("src").alias("page"), "links")
+
+
+def _replicate_over_salts(
+    df: DataFrame, hot: DataFrame, keys: list[str], key: str, hot_rows: int | None = None
+) -> DataFrame:
     """Copy the rows of hot keys once per salt bucket; other rows get salt 0."""
+    if hot_rows == 0:
+        return df.withColumn("salt", F.lit(0))
     joined = df.join(hot.withColumnRenamed("src", key), [*keys, key], "left")
     salts = F.explode(F.sequence(F.lit(0), F.coalesce(F.col("n_salts"), F.lit(1)) - 1))
     return joined.select(*[c for c in df.columns], salts.alias("salt"))
@@ -167,10 +205,15 @@ def _replicate_over_salts(df: DataFrame, hot: DataFrame, keys: list[str], key: s
 def received_totals(graph: LinkGraph, ranks: DataFrame) -> DataFrame:
     """Sum of rank shares arriving at each target: ``keys, page, received``."""
     keys = graph.keys
-    salted = _replicate_over_salts(
-        ranks.select(*keys, "page", "rank"), graph.broadcast_hot(), keys, "page"
-    ).withColumnRenamed("page", "src")
-    contributions = graph.shares.join(salted, [*keys, "src", "salt"]).select(
+    if graph.hot_rows:
+        salted = _replicate_over_salts(
+            ranks.select(*keys, "page", "rank"), graph.broadcast_hot(), keys, "page", graph.hot_rows
+        ).withColumnRenamed("page", "src")
+        join_cols = [*keys, "src", "salt"]
+    else:
+        salted = ranks.select(*keys, F.col("page").alias("src"), "rank")
+        join_cols = [*keys, "src"]
+    contributions = graph.shares.join(salted, join_cols).select(
         *keys, F.col("dst").alias("page"), (F.col("rank") * F.col("share")).alias("c")
     )
     return contributions.groupBy(*keys, "page").agg(F.sum("c").alias("received"))
@@ -244,7 +287,7 @@ def run_pagerank(
     plan never doubles.
     """
     keys = graph.keys
-    ranks = start if start is not None else _checkpoint(start_ranks(graph, variant))
+    ranks = start if start is not None else start_ranks(graph, variant)
     history = [_mass(ranks, keys, first_round - 1)] if trace and start is None else []
     converged = None if tol is None else False
     done = first_round - 1

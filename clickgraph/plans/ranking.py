@@ -29,7 +29,9 @@ def uniform_ranks(e: DataFrame, rounds: int = pagerank.ROUNDS) -> DataFrame:
 
 def uniform_with_links(e: DataFrame, rounds: int = pagerank.ROUNDS) -> DataFrame:
     """Uniform ranks of pages that are sources, with their sorted link targets."""
-    return uniform_ranks(e, rounds).join(graph.link_targets(e), "page").select("page", "rank", "links")
+    g = pagerank.prepare_graph(e, pagerank.UNIFORM)
+    ranks = pagerank.run_pagerank(g, pagerank.UNIFORM, rounds).ranks
+    return ranks.join(pagerank.link_targets(g), "page").select("page", "rank", "links")
 
 
 def pagerank_uniform(spark: SparkSession, data_dir: str) -> DataFrame:
