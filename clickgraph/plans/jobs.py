@@ -37,12 +37,24 @@ def prepared_rows(
     Returns ``(rows, refused)``: rows are keyed by ``(file_name, line_no)`` with trimmed
     titles; refused lines keep their text and reason.
     """
+    return split_outcomes(classify_wiki(lines, lang, first, last))
+
+
+def classify_wiki(
+    lines: DataFrame, lang: str = DEFAULT_LANG, first: int | None = None, last: int | None = None
+) -> DataFrame:
+    """Every distinct dump line of one wiki (and month range) with its outcome."""
     own = lines.where(dump_lang(F.col("file_name")) == lang)
     classified = dumps.classify_lines(own)
     if first is not None:
         classified = classified.where(F.col("period") >= first)
     if last is not None:
         classified = classified.where(F.col("period") <= last)
+    return classified
+
+
+def split_outcomes(classified: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Cleaned accepted rows and refused lines of classified dump lines."""
     accepted = dumps.accepted_records(classified)
     rows = (
         accepted.where(cleaning.valid_condition())
@@ -71,13 +83,16 @@ def prepare_clickstream(
     months being loaded, so reloading a month replaces it and never duplicates rows.
     Rows are numbered 0..n-1 by (period, file_name, line_no).
     """
-    rows, refused = prepared_rows(dumps.read_dump_lines(spark, input_path), lang, first, last)
+    # Both outputs read the parsed lines, which are kept so that lines are parsed once.
+    classified = classify_wiki(dumps.read_dump_lines(spark, input_path), lang, first, last).persist()
+    rows, refused = split_outcomes(classified)
     order = [F.col("period"), F.col("file_name"), F.col("line_no")]
     numbered = with_row_index(rows, order).select(*PREPARED_COLUMNS)
     (numbered.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("period").parquet(output_path))
     (refused.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("period").parquet(quarantine_path))
+    classified.unpersist()
     stored = spark.read.parquet(output_path)
     if first is not None:
         stored = stored.where(F.col("period") >= first)
