@@ -11,6 +11,8 @@ from clickgraph.operators.indexing import with_row_index
 from clickgraph.session import checkpoint_root
 
 QUANTILES = (0.5, 0.9, 0.99, 0.999)
+# Largest number of surfers turned into rows by one task in a random-walk step.
+CHUNK = 100_000
 
 
 def approx_distinct(df: DataFrame, keys: list[str], column: str, rsd: float = 0.01) -> DataFrame:
@@ -79,7 +81,14 @@ def random_walk_ranks(
     while walking > tail * total_walkers and step < 10_000:
         step += 1
         at = table.where(F.col("n") > 0).join(out.withColumnRenamed("src", "page"), "page")
-        one = at.select("first_edge", "out_rows", F.explode(F.sequence(F.lit(1), F.col("n"))).alias("_w"))
+        # A page holding many surfers is cut into chunks of at most CHUNK surfers,
+        # spread over tasks before each surfer becomes a row.
+        chunk = F.explode(F.sequence(F.lit(0), F.floor((F.col("n") - 1) / CHUNK).cast("bigint")))
+        chunks = at.select("page", "first_edge", "out_rows", "n", chunk.alias("_c")).select(
+            "page", "first_edge", "out_rows", "_c",
+            F.least(F.lit(CHUNK), F.col("n") - F.col("_c") * CHUNK).alias("_m"),
+        ).repartition("page", "_c")
+        one = chunks.select("first_edge", "out_rows", F.explode(F.sequence(F.lit(1), F.col("_m"))).alias("_w"))
         moving = one.where(F.rand(seed * 1_000_003 + step) < F.lit(damping))
         pick = (F.col("first_edge") + F.floor(F.rand(seed * 2_000_003 + step) * F.col("out_rows"))).cast("bigint")
         landed = moving.select(pick.alias("edge_index")).join(indexed, "edge_index")

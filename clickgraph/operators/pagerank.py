@@ -284,7 +284,8 @@ def run_pagerank(
     stored copy.  By default ranks are cut from the lineage with a reliable checkpoint
     every ``cut_every`` rounds and after the last one; rounds that read the previous
     ranks twice (redistribution, convergence tests) are cut every round so that the
-    plan never doubles.
+    plan never doubles; with ``trace`` every round is cut, since each round's totals
+    are read again.
     """
     keys = graph.keys
     ranks = start if start is not None else start_ranks(graph, variant)
@@ -295,7 +296,7 @@ def run_pagerank(
         new = one_round(graph, ranks, variant, damping, dangling)
         if store_round is not None:
             new = store_round(k, new)
-        elif k % cut_every == 0 or k == rounds or dangling == REDISTRIBUTE or tol is not None:
+        elif k % cut_every == 0 or k == rounds or dangling == REDISTRIBUTE or tol is not None or trace:
             new = _checkpoint(new)
         done = k
         if trace:
