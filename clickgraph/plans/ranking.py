@@ -69,7 +69,7 @@ FROM pages p LEFT JOIN i USING (page) LEFT JOIN o USING (page)"""
 
 
 def pagerank_textbook(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The report's formula over all N pages for ten rounds; dangling rank is lost."""
+    """The textbook formula over all N pages for ten rounds; dangling rank is lost."""
     return pagerank.rank_graph(edges(spark, data_dir), pagerank.TEXTBOOK)
 
 
@@ -78,7 +78,7 @@ PAGERANK_TEXTBOOK_SQL = TEXTBOOK_RANKS_SQL + "\nSELECT page, rank FROM r10"
 
 
 def pagerank_textbook_redistribute(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The report's formula with dangling rank spread evenly over all pages."""
+    """The textbook formula with dangling rank spread evenly over all pages."""
     return pagerank.rank_graph(
         edges(spark, data_dir), pagerank.TEXTBOOK, dangling=pagerank.REDISTRIBUTE
     )
