@@ -156,3 +156,45 @@ def rank_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(*[snapshots.round_path(root, k) for k in rounds]).select(
         F.regexp_extract(F.input_file_name(), r"round=([0-9]+)", 1).cast("int").alias("round_no"), "page", "rank"
     )
+
+
+def _sql():
+    from clickgraph.plans.clickstream import VIEWS_TO_CLICKSTREAM_SQL
+    from clickgraph.plans.rank_sql import D, graph_rank_sql
+    from clickgraph.plans.ranking import ALL_EDGES, PAGERANK_UNIFORM_SQL
+    from clickgraph.plans.sql import CLEAN_EDGES_PREFIX, PARSED_LINES
+
+    uniform_one = graph_rank_sql(CLEAN_EDGES_PREFIX, ALL_EDGES, "uniform", rounds=1)
+    return {
+        "drop_headers": "WITH " + PARSED_LINES + "\nSELECT file_name, line_no, line FROM parsed WHERE outcome <> 'header'",
+        "drop_malformed": "WITH " + PARSED_LINES + """
+SELECT file_name, line_no, prev_page, curr_page, link_type, clicks, period, lang FROM parsed WHERE outcome = 'accepted'""",
+        "project_edges": CLEAN_EDGES_PREFIX + "\nSELECT src, dst, weight FROM edges",
+        "clicks_to_pairs": VIEWS_TO_CLICKSTREAM_SQL,
+        "initial_ranks": CLEAN_EDGES_PREFIX + "\nSELECT DISTINCT src AS page, CAST(1.0 AS DOUBLE) AS rank FROM edges",
+        "sum_contributions": uniform_one + f"\nSELECT page, (rank - (1 - {D})) / {D} AS total FROM r1",
+        "damped_update": uniform_one + "\nSELECT page, rank FROM r1",
+        "broadcast_teleport": CLEAN_EDGES_PREFIX + f"""
+SELECT DISTINCT src AS page, CAST(1.0 AS DOUBLE) AS rank,
+       (1 - {D}) / (SELECT count(DISTINCT src) FROM edges) AS teleport FROM edges""",
+        "join_ranks_links": PAGERANK_UNIFORM_SQL,
+        "join_in_out_links": CLEAN_EDGES_PREFIX + """,
+pages AS (SELECT src AS page FROM edges UNION SELECT dst FROM edges),
+i AS (SELECT dst AS page, sum(weight) AS w FROM edges GROUP BY dst),
+o AS (SELECT src AS page, list_sort(list({'dst': dst, 'weight': weight})) AS links FROM edges GROUP BY src)
+SELECT p.page, coalesce(i.w, 0.0) AS in_weight, coalesce(o.links, []) AS links
+FROM pages p LEFT JOIN i USING (page) LEFT JOIN o USING (page)""",
+    }
+
+
+_STEP_SQL = _sql()
+DROP_HEADERS_SQL = _STEP_SQL["drop_headers"]
+DROP_MALFORMED_SQL = _STEP_SQL["drop_malformed"]
+PROJECT_EDGES_SQL = _STEP_SQL["project_edges"]
+CLICKS_TO_PAIRS_SQL = _STEP_SQL["clicks_to_pairs"]
+INITIAL_RANKS_SQL = _STEP_SQL["initial_ranks"]
+SUM_CONTRIBUTIONS_SQL = _STEP_SQL["sum_contributions"]
+DAMPED_UPDATE_SQL = _STEP_SQL["damped_update"]
+BROADCAST_TELEPORT_SQL = _STEP_SQL["broadcast_teleport"]
+JOIN_RANKS_LINKS_SQL = _STEP_SQL["join_ranks_links"]
+JOIN_IN_OUT_LINKS_SQL = _STEP_SQL["join_in_out_links"]
