@@ -79,6 +79,26 @@ class LinkGraph:
     user_keys: list[str] = field(default_factory=list)
     pairs: DataFrame | None = None  # keys, src, dst, rows, w
     partitions: int = 0
+    _sizes: tuple | None = None
+
+    def with_sizes(self, df: DataFrame) -> DataFrame:
+        """Add ``n_sources`` and ``n_pages`` of each row's graph.
+
+        A single graph's sizes are literals; several graphs' sizes come from a join
+        with the size table, one row per graph, broadcast.
+        """
+        if not self.user_keys:
+            if self._sizes is None:
+                row = self.group_sizes.first()
+                self._sizes = (row["n_sources"], row["n_pages"])
+            n_sources, n_pages = self._sizes
+            return df.withColumn("n_sources", F.lit(n_sources).cast("bigint")).withColumn(
+                "n_pages", F.lit(n_pages).cast("bigint")
+            )
+        return df.join(F.broadcast(self.group_sizes), self.keys)
+
+    def sizes_table(self) -> DataFrame:
+        return F.broadcast(self.group_sizes)
 
     def broadcast_hot(self) -> DataFrame:
         return F.broadcast(self.hot) if self.hot_rows <= HOT_BROADCAST_ROWS else self.hot
@@ -202,8 +222,8 @@ def _replicate_over_salts(
     return joined.select(*[c for c in df.columns], salts.alias("salt"))
 
 
-def received_totals(graph: LinkGraph, ranks: DataFrame) -> DataFrame:
-    """Sum of rank shares arriving at each target: ``keys, page, received``."""
+def _contributions(graph: LinkGraph, ranks: DataFrame) -> DataFrame:
+    """Each edge's share of its source's rank: ``keys, page (the target), c``."""
     keys = graph.keys
     if graph.hot_rows:
         salted = _replicate_over_salts(
@@ -216,13 +236,30 @@ def received_totals(graph: LinkGraph, ranks: DataFrame) -> DataFrame:
     contributions = graph.shares.join(salted, join_cols).select(
         *keys, F.col("dst").alias("page"), (F.col("rank") * F.col("share")).alias("c")
     )
-    return contributions.groupBy(*keys, "page").agg(F.sum("c").alias("received"))
+    return contributions
+
+
+def received_totals(graph: LinkGraph, ranks: DataFrame) -> DataFrame:
+    """Sum of rank shares arriving at each target: ``keys, page, received``."""
+    return _contributions(graph, ranks).groupBy(*graph.keys, "page").agg(F.sum("c").alias("received"))
+
+
+def _received_with_vertices(graph: LinkGraph, ranks: DataFrame) -> DataFrame:
+    """``keys, page, received, has_out`` for every page of the graph (0 received if none)."""
+    keys = graph.keys
+    contributions = _contributions(graph, ranks).select(
+        *keys, "page", "c", F.lit(None).cast("boolean").alias("has_out")
+    )
+    zeros = graph.vertices.select(*keys, "page", F.lit(0.0).alias("c"), "has_out")
+    return contributions.unionByName(zeros).groupBy(*keys, "page").agg(
+        F.sum("c").alias("received"), F.max("has_out").alias("has_out")
+    )
 
 
 def start_ranks(graph: LinkGraph, variant: str) -> DataFrame:
     keys = graph.keys
     if variant == TEXTBOOK:
-        return graph.vertices.join(F.broadcast(graph.group_sizes), keys).select(
+        return graph.with_sizes(graph.vertices).select(
             *keys, "page", (F.lit(1.0) / F.col("n_pages")).alias("rank"), "has_out"
         )
     return graph.sources.select(*keys, F.col("src").alias("page"), F.lit(1.0).alias("rank"))
@@ -233,22 +270,25 @@ def one_round(
 ) -> DataFrame:
     """One damped round; returns ``keys, page, rank`` (plus ``has_out`` for textbook)."""
     keys = graph.keys
-    received = received_totals(graph, ranks)
     d = F.lit(float(damping))
-    sizes = F.broadcast(graph.group_sizes)
+    sizes = graph.sizes_table()
     if variant == UNIFORM:
+        received = received_totals(graph, ranks)
         return received.select(*keys, "page", ((1.0 - d) + d * F.col("received")).alias("rank"))
     if variant == WEIGHTED:
-        return received.join(sizes, keys).select(
+        received = received_totals(graph, ranks)
+        return graph.with_sizes(received).select(
             *keys, "page", ((1.0 - d) / F.col("n_sources") + d * F.col("received")).alias("rank")
         )
     if variant != TEXTBOOK:
         raise ValueError(f"unknown PageRank variant {variant!r}")
-    base = graph.vertices.join(received, [*keys, "page"], "left").join(sizes, keys)
-    rank = (1.0 - d) / F.col("n_pages") + d * F.coalesce(F.col("received"), F.lit(0.0))
+    # Every page keeps a row: the vertices enter the same per-page sum as zero
+    # contributions, so no join with the vertex table is needed.
+    base = graph.with_sizes(_received_with_vertices(graph, ranks))
+    rank = (1.0 - d) / F.col("n_pages") + d * F.col("received")
     if dangling == REDISTRIBUTE:
         lost = ranks.where(~F.col("has_out")).groupBy(*keys).agg(F.sum("rank").alias("dangling_mass"))
-        base = base.join(F.broadcast(lost), keys, "left")
+        base = base.join(F.broadcast(lost), keys, "left")  # one row per graph
         rank = rank + d * F.coalesce(F.col("dangling_mass"), F.lit(0.0)) / F.col("n_pages")
     elif dangling != DROP:
         raise ValueError(f"unknown dangling rule {dangling!r}")
