@@ -79,6 +79,7 @@ class LinkGraph:
     user_keys: list[str] = field(default_factory=list)
     pairs: DataFrame | None = None  # keys, src, dst, rows, w
     partitions: int = 0
+    group_rows: int = 0
     _sizes: tuple | None = None
 
     def with_sizes(self, df: DataFrame) -> DataFrame:
@@ -95,10 +96,8 @@ class LinkGraph:
             return df.withColumn("n_sources", F.lit(n_sources).cast("bigint")).withColumn(
                 "n_pages", F.lit(n_pages).cast("bigint")
             )
-        return df.join(F.broadcast(self.group_sizes), self.keys)
-
-    def sizes_table(self) -> DataFrame:
-        return F.broadcast(self.group_sizes)
+        table = F.broadcast(self.group_sizes) if self.group_rows <= HOT_BROADCAST_ROWS else self.group_sizes
+        return df.join(table, self.keys)
 
     def broadcast_hot(self) -> DataFrame:
         return F.broadcast(self.hot) if self.hot_rows <= HOT_BROADCAST_ROWS else self.hot
@@ -197,6 +196,7 @@ def prepare_graph(
     else:
         sizes = n_sources.withColumn("n_pages", F.lit(None).cast("bigint"))
     graph.group_sizes = sizes.persist()
+    graph.group_rows = graph.group_sizes.count()
     return graph
 
 
@@ -271,7 +271,6 @@ def one_round(
     """One damped round; returns ``keys, page, rank`` (plus ``has_out`` for textbook)."""
     keys = graph.keys
     d = F.lit(float(damping))
-    sizes = graph.sizes_table()
     if variant == UNIFORM:
         received = received_totals(graph, ranks)
         return received.select(*keys, "page", ((1.0 - d) + d * F.col("received")).alias("rank"))

@@ -20,6 +20,7 @@ from clickgraph.plans.jobs import prepared_rows
 from clickgraph.schemas import DUMP_LINE_SCHEMA
 
 BATCH_COLUMN = "ingest_batch"
+BROADCAST_FILES = 100_000
 INGESTED_COLUMNS = ["period", "prev_page", "curr_page", "link_type", "clicks", "file_name", "line_no"]
 
 
@@ -44,7 +45,9 @@ def ingest_batch(
         done = spark.read.parquet(ledger_dir).where(F.col(BATCH_COLUMN) < batch_id).select("file_name")
         files = files.join(done, "file_name", "left_anti")
     files = files.checkpoint(eager=True)
-    fresh = batch.join(F.broadcast(files), "file_name", "left_semi")
+    # One row per dump file in the micro-batch; broadcast only below a counted size.
+    small = files.count() <= BROADCAST_FILES
+    fresh = batch.join(F.broadcast(files) if small else files, "file_name", "left_semi")
     rows, refused = prepared_rows(fresh, lang)
     _write_batch(rows.select(*INGESTED_COLUMNS), output_dir, batch_id, "period")
     _write_batch(refused, quarantine_dir, batch_id, "period")
