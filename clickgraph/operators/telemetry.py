@@ -74,7 +74,7 @@ def disk_stats(rates: DataFrame) -> DataFrame:
     )
 
 
-def elapsed_steps(samples: DataFrame, step: int, *series: str) -> DataFrame:
+def elapsed_steps(samples: DataFrame, step: int) -> DataFrame:
     """Add ``elapsed_s``: time since the run's first sample, floored to ``step`` seconds."""
     starts = samples.groupBy("run").agg(F.min("ts").alias("run_start"))
     secs = F.unix_seconds(F.col("ts")) - F.unix_seconds(F.col("run_start"))
