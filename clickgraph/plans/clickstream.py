@@ -73,6 +73,7 @@ FROM parsed GROUP BY file_name"""
 # --- single cleaning rules on raw records -----------------------------------------
 
 def drop_external(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every record except traffic from outside the site (null link types kept)."""
     return cleaning.drop_external(records(spark, data_dir))
 
 
@@ -81,6 +82,7 @@ FROM click_records WHERE link_type IS DISTINCT FROM 'external'"""
 
 
 def drop_invalid_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every record except those from the pseudo-sources other-empty and other-internal."""
     return cleaning.drop_invalid_sources(records(spark, data_dir))
 
 
@@ -90,6 +92,7 @@ WHERE coalesce(trim(prev_page, ' ') NOT IN ('other-empty', 'other-internal'), tr
 
 
 def drop_system_targets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every record except those whose target is a Help: or File: page."""
     return cleaning.drop_system_targets(records(spark, data_dir))
 
 
@@ -100,6 +103,7 @@ WHERE curr_page IS NULL OR NOT (starts_with(trim(curr_page, ' '), 'Help:')
 
 
 def drop_self_loops(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every record except those whose trimmed source equals the trimmed target."""
     return cleaning.drop_self_loops(records(spark, data_dir))
 
 

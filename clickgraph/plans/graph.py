@@ -29,6 +29,7 @@ FROM edges GROUP BY src"""
 
 
 def out_degree(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number of edge rows leaving each source page (repeats counted)."""
     return graph.out_degree(edges(spark, data_dir))
 
 
@@ -37,6 +38,7 @@ SELECT src AS page, count(*) AS out_degree FROM edges GROUP BY src"""
 
 
 def out_weight(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Summed clicks leaving each source page."""
     return graph.out_weight(edges(spark, data_dir))
 
 
@@ -62,6 +64,7 @@ LEFT JOIN (SELECT lang, count(DISTINCT prev_page) AS sources FROM cleaned GROUP
 
 
 def in_weight(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Summed clicks arriving at each target page."""
     return graph.in_weight(edges(spark, data_dir))
 
 
@@ -70,6 +73,7 @@ SELECT dst AS page, sum(weight) AS in_weight FROM edges GROUP BY dst"""
 
 
 def in_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every target page, the sorted distinct pages linking to it."""
     return graph.in_links(edges(spark, data_dir))
 
 
@@ -78,6 +82,7 @@ SELECT dst AS page, list_sort(list(DISTINCT src)) AS sources FROM edges GROUP BY
 
 
 def all_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every page of the cleaned graph, sources and targets alike."""
     return graph.all_pages(edges(spark, data_dir))
 
 
@@ -86,6 +91,7 @@ SELECT src AS page FROM edges UNION SELECT dst FROM edges"""
 
 
 def page_link_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per page: edge rows, distinct neighbours and click weight in each direction."""
     return graph.page_link_summary(edges(spark, data_dir))
 
 
@@ -100,6 +106,7 @@ FROM pages p LEFT JOIN o USING (page) LEFT JOIN i USING (page)"""
 
 
 def dangling_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pages that receive clicks but have no out-links."""
     return graph.dangling_pages(edges(spark, data_dir))
 
 
@@ -109,6 +116,7 @@ WHERE dst NOT IN (SELECT src FROM edges) GROUP BY dst"""
 
 
 def orphan_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pages that link out but are never linked to."""
     return graph.orphan_pages(edges(spark, data_dir))
 
 
@@ -141,6 +149,7 @@ FROM (SELECT DISTINCT lang FROM click_records) l LEFT JOIN c USING (lang) LEFT J
 
 
 def reciprocal_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Page pairs with clicks in both directions, with the clicks each way."""
     return graph.reciprocal_links(edges(spark, data_dir))
 
 
@@ -151,6 +160,7 @@ FROM t a JOIN t b ON a.src = b.dst AND a.dst = b.src WHERE a.src < a.dst"""
 
 
 def duplicate_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(month, source, target) groups delivered more than once."""
     return graph.duplicate_pairs(edges(spark, data_dir, DEFAULT_LANG, "period"))
 
 

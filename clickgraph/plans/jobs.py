@@ -162,6 +162,7 @@ def run_pagerank_weighted_job(
 
 
 def pagerank_weighted_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weighted PageRank from raw dump lines, written in rank order with a top-ten report."""
     out = scratch_path(spark, "pagerank-weighted")
     return run_pagerank_weighted_job(spark, lines_of(spark, data_dir), out)
 
@@ -182,6 +183,7 @@ def run_in_weight_score_job(
 
 
 def in_weight_score_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One damped round of received clicks from raw dump lines, written in page order."""
     out = scratch_path(spark, "in-weight-score")
     return run_in_weight_score_job(spark, lines_of(spark, data_dir), out)
 
