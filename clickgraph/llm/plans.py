@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickgraph.llm import packing, token_files
+from clickgraph.llm import contamination, packing, quality, token_files
 from clickgraph.llm import token_counts as counts
 from clickgraph.session import read_table, scratch_path
 
@@ -45,3 +45,25 @@ def stored_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", "start", (F.octet_length("tokens") / 4).cast("long").alias("n_tokens"),
         F.crc32("tokens").alias("ids_crc32"),
     )
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the quality rules measure of every document, and whether it is kept."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    found = quality.measures(F.col("text"), F.col("words"))
+    measured = docs.withColumn("words", quality.split_words(F.col("text"))).select(
+        "doc_id", *(column.alias(name) for name, column in found.items())
+    )
+    columns = {name: F.col(name) for name in found}
+    base = F.greatest(*(rule.rejects(columns) for rule in quality.BASE_RULES))
+    rejected = quality.first_rejection(quality.order_rules(docs), columns)
+    return measured.withColumns({"base_failed": base, "kept": rejected.isNull()})
+
+
+def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which documents repeat passages of benchmark items, how many words, and of which items."""
+    found = contamination.contamination(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+    return found.select(
+        "doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"),
+    )
