@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickgraph.llm import contamination, packing, quality, token_files
+from clickgraph.llm import contamination, packing, quality, token_files, warc
 from clickgraph.llm import token_counts as counts
 from clickgraph.session import read_table, scratch_path
 
@@ -67,3 +67,13 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"),
     )
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive every page and describe the records as they are read back."""
+    path = scratch_path(spark, "archives")
+    warc.archive_pages(read_table(spark, data_dir, "pages"), path)
+    return warc.read_archives(spark, path, data=False).filter("last").select(
+        F.col("id").cast("long").alias("page_id"), F.col("size").alias("payload_bytes"), F.col("digest").alias("payload_digest"),
+        "record_type", F.col("refers_to").cast("long").alias("refers_to"),
+    )
