@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from clickgraph.llm import contamination, packing, quality, token_files, warc
 from clickgraph.llm import token_counts as counts
+from clickgraph.llm.near_duplicates import near_duplicate_groups
 from clickgraph.session import read_table, scratch_path
 
 
@@ -77,3 +78,8 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("id").cast("long").alias("page_id"), F.col("size").alias("payload_bytes"), F.col("digest").alias("payload_digest"),
         "record_type", F.col("refers_to").cast("long").alias("refers_to"),
     )
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group of near copies that each document belongs to."""
+    return near_duplicate_groups(read_table(spark, data_dir, "documents"))

@@ -87,12 +87,12 @@ class WordSplitter:
             yield self.words(unit)
 
 
-def slices(batch: pa.RecordBatch, column: str) -> Iterator[pa.RecordBatch]:
-    """Cut a batch so that no piece holds many more than ``BATCH_CHARS`` bytes of text."""
+def slices(batch: pa.RecordBatch, column: str, limit: int = BATCH_CHARS) -> Iterator[pa.RecordBatch]:
+    """Cut a batch so that no piece holds many more than ``limit`` bytes of text."""
     start = size = 0
     for i, n in enumerate(pc.binary_length(batch.column(column)).to_pylist()):
         size += n or 0
-        if size >= BATCH_CHARS:
+        if size >= limit:
             yield batch.slice(start, i + 1 - start)
             start, size = i + 1, 0
     if start < batch.num_rows:
