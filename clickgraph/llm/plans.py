@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 
 from clickgraph.llm import contamination, packing, quality, token_files, warc
 from clickgraph.llm import token_counts as counts
+from clickgraph.llm.fluency import score_documents, train_fluency
+from clickgraph.llm.licenses import find_licenses
 from clickgraph.llm.near_duplicates import near_duplicate_groups
 from clickgraph.session import read_table, scratch_path
 
@@ -83,3 +85,14 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The group of near copies that each document belongs to."""
     return near_duplicate_groups(read_table(spark, data_dir, "documents"))
+
+
+def fluency_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is under a network trained on all of them."""
+    docs = read_table(spark, data_dir, "documents")
+    return score_documents(docs, train_fluency(docs))
+
+
+def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every license notice in the documents, with its differences from the known wording."""
+    return find_licenses(read_table(spark, data_dir, "documents"))
