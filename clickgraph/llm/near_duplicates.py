@@ -6,8 +6,9 @@ that no similar pair crosses, and each block has a tree:
 
 1. Documents with equal sets count as one from here on.
 2. The elements are dealt into a few more parts than two similar sets can have different
-   elements.  So similar sets have a part in common, and sets that share a frequent passage
-   only rarely do.  Chains of sets with common parts are the blocks.
+   elements, so similar sets have a part in common.  Chains of sets with common parts are the
+   blocks.  Shingles that many documents share would chain documents that are not alike; so
+   the most frequent ones are left out first, and taken in only by sets with little else.
 3. Each block is joined by its signature tree.  A block of more than ``BLOCK_SETS`` sets is
    cut by size, and every pair of its cuts that may hold similar sets is joined on its own.
 4. The links found make up the groups.
@@ -34,6 +35,15 @@ from clickgraph.session import scratch_path
 BLOCK_SETS = 1024
 SLICE_BYTES = 1 << 20
 CLASS_GROWTH = 1.3
+#: Shingles that this many sets of one batch have are frequent; the list of them is bounded,
+#: as workers get it whole.  What it holds changes only how large the blocks are.
+FREQUENT_SETS = 3
+FREQUENT_BATCH_BYTES = 16 << 20
+MAX_FREQUENT = 1_000_000
+#: Dealings without frequent shingles before those of whole sets.
+RARE_DEALINGS = 2
+#: Rows of which a table is small enough to be sent to every executor.
+BROADCAST_ROWS = 500_000
 
 
 @cache
@@ -55,8 +65,8 @@ def size_classes(percent: int) -> list[tuple[int, int, int]]:
     return found
 
 
-def part_keys(found: np.ndarray, percent: int) -> np.ndarray:
-    """Keys of a set: any two similar sets have one in common.
+def part_keys(found: np.ndarray, percent: int, frequent: np.ndarray) -> np.ndarray:
+    """Keys of a set: any two similar sets have one in common, whichever shingles ``frequent`` has.
 
     Of ``parts`` parts at least ``parts - differ`` hold the same elements in both sets.  If
     one of the sets has fewer empty parts than that, a common part with elements is among
@@ -66,18 +76,22 @@ def part_keys(found: np.ndarray, percent: int) -> np.ndarray:
     classes = size_classes(percent)
     own = next(i for i in range(len(classes)) if i + 1 == len(classes) or classes[i + 1][0] > len(found))
     keys = []
+    rare = found[~is_in(found, frequent)]
     for number in (own, own + 1):
         least, differ, parts = classes[number]
         if 100 * len(found) < percent * least:
             continue
         for dealing in range(64):
-            spread = found if dealing == 0 else mix(found + np.uint64(dealing))
+            held = rare if dealing < RARE_DEALINGS else found
+            if not len(held):
+                continue
+            spread = mix(held + np.uint64(dealing))
             part = ((spread >> np.uint64(32)) * np.uint64(parts)) >> np.uint64(32)
             sums = np.zeros(parts, np.uint64)
             filled = np.bincount(part.astype(np.int64), minlength=parts) > 0
             order = np.argsort(part, kind="stable")
             starts = np.flatnonzero(np.diff(part[order], prepend=np.uint64(parts)))
-            sums[filled] = np.add.reduceat(mix(found[order]), starts)
+            sums[filled] = np.add.reduceat(mix(held[order]), starts)
             name = np.uint64(number * 64 + dealing) << np.uint64(40)
             keys.append(mix(sums[filled] + mix(np.flatnonzero(filled).astype(np.uint64) + name)))
             if parts - filled.sum() < parts - differ:
@@ -87,10 +101,33 @@ def part_keys(found: np.ndarray, percent: int) -> np.ndarray:
     return np.concatenate(keys)
 
 
+def is_in(found: np.ndarray, sorted_values: np.ndarray) -> np.ndarray:
+    if not len(sorted_values):
+        return np.zeros(len(found), bool)
+    at = np.searchsorted(sorted_values, found)
+    return sorted_values[np.minimum(at, len(sorted_values) - 1)] == found
+
+
+def frequent_shingles(docs: DataFrame) -> np.ndarray:
+    """The shingles of most sets, ascending: at most MAX_FREQUENT of those that FREQUENT_SETS
+    different sets of some batch have."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in (part for batch in batches for part in slices(batch, "text", FREQUENT_BATCH_BYTES)):
+            sets = {digest(found): found for small in slices(part, "text", SLICE_BYTES) for found in shingle_sets(small.column("text"))}
+            values, counts = np.unique(np.concatenate(list(sets.values())), return_counts=True)
+            often = counts >= FREQUENT_SETS
+            yield pa.record_batch([values[often].view(np.int64), counts[often]], ["shingle", "sets"])
+
+    counted = docs.select("text").mapInArrow(count, "shingle long, sets long").groupBy("shingle").agg(F.sum("sets").alias("sets"))
+    most = counted.orderBy(F.desc("sets"), "shingle").limit(MAX_FREQUENT).select("shingle").toArrow()
+    return np.sort(most.column("shingle").to_numpy().view(np.uint64))
+
+
 def shingle_table(docs: DataFrame, percent: int) -> tuple[DataFrame, DataFrame]:
     """For rows ``id``, ``text``: one frame with their set's size and digest (``a``, ``b``),
     and one with ``key`` and ``a`` for each part of each set."""
     id_type = docs.schema["id"].dataType.simpleString()
+    frequent = docs.sparkSession.sparkContext.broadcast(frequent_shingles(docs))
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in (part for batch in batches for part in slices(batch, "text", SLICE_BYTES)):
@@ -102,7 +139,7 @@ def shingle_table(docs: DataFrame, percent: int) -> tuple[DataFrame, DataFrame]:
         for part in (part for batch in batches for part in slices(batch, "text", SLICE_BYTES)):
             sets = [found for found in shingle_sets(part.column("text")) if len(found)]
             if sets:
-                keys = [part_keys(found, percent) for found in sets]
+                keys = [part_keys(found, percent, frequent.value) for found in sets]
                 names = np.repeat([digest(found)[0] for found in sets], [len(k) for k in keys])
                 yield pa.record_batch([np.concatenate(keys).view(np.int64), names], ["key", "a"])
 
@@ -134,25 +171,26 @@ def join_blocks(docs: DataFrame, members: DataFrame, percent: int) -> DataFrame:
     )
     sides = pairs.select("block", "cut", F.struct("cut", "other").alias("pair")).union(
         pairs.filter("cut != other").select("block", "other", F.struct("cut", "other")))
+    members = members.drop("n").join(sides.groupBy("block", "cut").agg(F.collect_list("pair").alias("pairs")), ["block", "cut"])
+    if spark.read.parquet(f"{path}/members").count() <= BROADCAST_ROWS:
+        members = F.broadcast(members)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in (part for batch in batches for part in slices(batch, "text", SLICE_BYTES)):
             sets = list(shingle_sets(part.column("text")))
             right = [i for i, (found, a, b) in enumerate(zip(sets, *(part.column(c).to_pylist() for c in "ab"))) if digest(found) == (a, b)]
-            kept = part.select(["block", "cut", "a", "b"]).take(pa.array(right, pa.int64()))
+            kept = part.select(["block", "pairs", "a", "b"]).take(pa.array(right, pa.int64()))
             yield kept.append_column("found", pa.array([sets[i].tobytes() for i in right], pa.binary()))
 
     def link(table: pa.Table) -> pa.Table:
-        table = table.sort_by([("a", "ascending"), ("b", "ascending")])
         sets = [np.frombuffer(found, np.uint64) for found in table.column("found").to_pylist()]
         roots = linked_groups(sets, percent)
         return pa.table([table.column("name"), table.column("name").take(pa.array(roots, pa.int64()))], ["a", "b"])
 
-    texts = docs.join(members.drop("n"), docs["id"].eqNullSafe(members["id"])).select("block", "cut", "a", "b", "text")
-    sets = texts.mapInArrow(read, "block long, cut long, a long, b long, found binary").dropDuplicates(["a", "b"])
-    named = sets.withColumn("name", F.struct("a", "b"))
-    links = named.join(sides, ["block", "cut"]).groupBy("block", "pair").applyInArrow(
-        link, "a struct<a:long,b:long>, b struct<a:long,b:long>")
+    texts = docs.join(members, docs["id"].eqNullSafe(members["id"])).select("block", "pairs", "a", "b", "text")
+    sets = texts.mapInArrow(read, "block long, pairs array<struct<cut:long,other:long>>, a long, b long, found binary")
+    named = sets.select("block", F.explode("pairs").alias("pair"), F.struct("a", "b").alias("name"), "found")
+    links = named.groupBy("block", "pair").applyInArrow(link, "a struct<a:long,b:long>, b struct<a:long,b:long>")
     return links.filter("a != b")
 
 

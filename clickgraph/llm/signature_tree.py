@@ -80,8 +80,8 @@ class SignatureTree:
 
 
 def bitmaps(sets: Sequence[np.ndarray]) -> np.ndarray:
-    """One bit for each element's hash, in rows that are sparse for a set of median size."""
-    bits = 1 << int(8 * np.median([len(s) for s in sets])).bit_length()
+    """One bit for each element's hash, in rows so sparse that a leaf's bitmap still is."""
+    bits = 1 << int(8 * LEAF * np.median([len(s) for s in sets])).bit_length()
     bits = min(max(bits, 512), 1 << 16)
     maps = np.zeros((len(sets), bits), bool)
     for row, found in zip(maps, sets):

@@ -74,7 +74,8 @@ def test_similar_sets_always_share_a_key():
         b = np.unique(np.concatenate([a[gone:], chance.integers(0, 2**63, gone, np.uint64)]))
         common = len(np.intersect1d(a, b))
         if 100 * common >= 80 * (len(a) + len(b) - common):
-            assert np.intersect1d(module.part_keys(a, 80), module.part_keys(b, 80)).size
+            frequent = np.sort(chance.choice(a, chance.integers(0, len(a) + 1), replace=False))
+            assert np.intersect1d(module.part_keys(a, 80, frequent), module.part_keys(b, 80, frequent)).size
 
 
 def test_tree_finds_every_group():
