@@ -17,18 +17,18 @@ class TokenEncoder:
 
     def __init__(self, path: str) -> None:
         self.splitter = WordSplitter(path)
-        self.words = self.splitter.tokenizer.model.tokenize
+        # Many units differ only in the marks behind a word.
+        self.words = Kept(self.encode_word)
         self.units = Kept(self.encode_unit)
 
+    def encode_word(self, word: str) -> bytes:
+        return b"".join([token.id.to_bytes(ID_BYTES, "little") for token in self.splitter.tokenizer.model.tokenize(word)])
+
     def encode_unit(self, unit: str) -> bytes:
-        ids: list[int] = []
-        for piece in self.splitter.pieces(unit):
-            if isinstance(piece, int):
-                ids.append(piece)
-            else:
-                for word in piece:
-                    ids += [token.id for token in self.words(word)]
-        return b"".join([number.to_bytes(ID_BYTES, "little") for number in ids])
+        return b"".join([
+            piece.to_bytes(ID_BYTES, "little") if isinstance(piece, int) else b"".join(map(self.words.__getitem__, piece))
+            for piece in self.splitter.pieces(unit)
+        ])
 
     def encode(self, text: str | None) -> bytes:
         """The numbers of a whole text; null counts as empty."""

@@ -23,7 +23,7 @@ UNIT = re.compile(r"[^\S\x1c-\x1f]*[\S\x1c-\x1f]+|[^\S\x1c-\x1f]+")
 LATIN = re.compile("[\\x00-\u012f\u0131-\u017f]*")
 #: How a byte-level pre-tokenizer with ``use_regex`` splits text.
 BYTE_LEVEL = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-MAX_KEPT = 600_000
+MAX_KEPT = 1_000_000
 #: Characters that an Arrow batch may hold before it is cut into smaller ones.
 BATCH_CHARS = 8_000_000
 
