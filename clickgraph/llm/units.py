@@ -67,8 +67,8 @@ class WordSplitter:
         """The words of a unit without special strings."""
         if LATIN.fullmatch(unit):
             found = self.split(unit.lower() if self.lower else unit)
-            if unit.isascii() and (self.lower or unit[0] != " ") and unit.isprintable():
-                return found
+            if unit.isascii() and unit.isprintable():
+                return [word.replace(" ", self.letters[" "]) for word in found]
             return ["".join(map(self.letters.__getitem__, word)) for word in found]
         if self.tokenizer.normalizer:
             unit = self.tokenizer.normalizer.normalize_str(unit)
