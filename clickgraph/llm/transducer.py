@@ -80,7 +80,8 @@ class CountingTransducer:
     def count_unit(self, unit: str) -> int:
         """Tokens of a unit; a special string inside it is one token."""
         return sum(
-            1 if isinstance(piece, int) else sum(map(self.count_word, piece)) for piece in self.splitter.pieces(unit)
+            1 if isinstance(piece, int) else sum(map(self.count_word, self.splitter.words(piece)))
+            for piece in self.splitter.pieces(unit)
         )
 
     def count(self, text: str) -> int:

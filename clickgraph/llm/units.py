@@ -63,10 +63,14 @@ class WordSplitter:
         self.letters = Kept(lambda char: "".join(w for w, _ in self.byte_letters(char)))
         self.byte_letters = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
 
+    def plain_words(self, unit: str) -> list[str] | None:
+        """The words of a unit of Latin text as they are written, None for other units."""
+        return self.split(unit.lower() if self.lower else unit) if LATIN.fullmatch(unit) else None
+
     def words(self, unit: str) -> list[str]:
         """The words of a unit without special strings."""
-        if LATIN.fullmatch(unit):
-            found = self.split(unit.lower() if self.lower else unit)
+        found = self.plain_words(unit)
+        if found is not None:
             if unit.isascii() and unit.isprintable():
                 return [word.replace(" ", self.letters[" "]) for word in found]
             return ["".join(map(self.letters.__getitem__, word)) for word in found]
@@ -74,8 +78,8 @@ class WordSplitter:
             unit = self.tokenizer.normalizer.normalize_str(unit)
         return [word for word, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(unit)]
 
-    def pieces(self, unit: str) -> Iterator[int | list[str]]:
-        """The unit in order: the number of each special string, and the words between."""
+    def pieces(self, unit: str) -> Iterator[int | str]:
+        """The unit in order: the number of each special string, and the text between."""
         for special, number in self.specials.items():
             if special in unit:
                 head, _, tail = unit.partition(special)
@@ -84,7 +88,7 @@ class WordSplitter:
                 yield from self.pieces(tail)
                 return
         if unit:
-            yield self.words(unit)
+            yield unit
 
 
 def slices(batch: pa.RecordBatch, column: str, limit: int = BATCH_CHARS) -> Iterator[pa.RecordBatch]:
