@@ -90,7 +90,8 @@ class LinkGraph:
         if not self.user_keys:
             if self._sizes is None:
                 row = self.group_sizes.first()
-                self._sizes = (row["n_sources"], row["n_pages"])
+                # A graph without edges has no size row, and no rows that would use one.
+                self._sizes = (row["n_sources"], row["n_pages"]) if row else (1, 1)
             n_sources, n_pages = self._sizes
             return df.withColumn("n_sources", F.lit(n_sources).cast("bigint")).withColumn(
                 "n_pages", F.lit(n_pages).cast("bigint")

@@ -14,8 +14,6 @@ from pyspark.sql.streaming import StreamingQuery
 from clickgraph.operators.telemetry import CONTAINER_FIELDS, STATS_COLUMNS, parse_container_samples
 from clickgraph.schemas import CONTAINER_SAMPLES_SCHEMA
 
-# How far behind the newest sample a copy or a late sample may still arrive.
-DEDUP_LATENESS = "1 day"
 WINDOW_LATENESS = "15 minutes"
 
 
@@ -26,15 +24,14 @@ def read_sample_stream(spark: SparkSession, source_dir: str, max_files_per_trigg
     return reader.parquet(source_dir)
 
 
-def _distinct_samples(stream: DataFrame, lateness: str) -> DataFrame:
+def _distinct_samples(stream: DataFrame, lateness: str | None) -> DataFrame:
     """Typed samples with re-delivered copies removed.
 
-    The event time is part of the de-duplication key, so the state for a sample is
-    dropped once the watermark passes it; copies arriving later than ``lateness``
-    behind the newest sample would count again, samples that late are not expected.
+    Every sample seen is remembered, so that none is lost however late it comes.  With
+    ``lateness`` only those of that time behind the newest one are, and later ones are dropped.
     """
     timed = stream.withColumn("ts", F.timestamp_seconds(F.col("time_s")))
-    once = timed.withWatermark("ts", lateness).dropDuplicates([*CONTAINER_FIELDS, "ts"])
+    once = (timed.withWatermark("ts", lateness) if lateness else timed).dropDuplicates([*CONTAINER_FIELDS, "ts"])
     return parse_container_samples(once, distinct=False)
 
 
@@ -49,7 +46,7 @@ def start_container_stats_stream(
     quarantine_dir: str,
     checkpoint_dir: str,
     containers: list[str] | None = None,
-    lateness: str = DEDUP_LATENESS,
+    lateness: str | None = None,
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
     interval: str = "3 seconds",
