@@ -113,13 +113,18 @@ class RankResult:
 
 def _bucketed(df: DataFrame, cols: list[str], buckets: int, label: str) -> DataFrame:
     """Write ``df`` as a table hash-bucketed by ``cols`` under the checkpoint folder and
-    read it back; joins on ``cols`` then keep its partitioning."""
+    read it back; joins on ``cols`` then keep its partitioning.
+
+    Only a catalog table can be bucketed.  Its entry goes as soon as the returned frame
+    knows files and buckets; the files stay in the checkpoint folder."""
     spark = df.sparkSession
     path = scratch_path(spark, label)
     name = f"{label}_{uuid.uuid4().hex}"
     (df.repartition(buckets, *cols).write.bucketBy(buckets, *cols)
      .option("path", path).saveAsTable(name))
-    return spark.table(name)
+    stored = spark.table(name)
+    spark.sql(f"DROP TABLE {name}")
+    return stored
 
 
 def _checkpoint(df: DataFrame) -> DataFrame:

@@ -253,3 +253,68 @@ def _newer_seen_before(rows: DataFrame, keys: list[str], chunk) -> DataFrame:
     carry = chunk_max.select(*keys, "_chunk", F.max("_cmax").over(earlier).alias("_carry"))
     joined = local.join(carry, [*keys, "_chunk"], "left")
     return joined.withColumn("max_before", F.greatest(F.col("_local_max"), F.col("_carry")))
+
+
+def run_resource_totals(runs: DataFrame, stats: DataFrame, counters: DataFrame) -> DataFrame:
+    """Per run, the processor time, memory time and disk traffic it used.
+
+    A container sample counts until the container's next one; a rise between a disk's
+    consecutive readings counts as traffic, a fall (a counter reset) as none.  A run
+    without samples or readings has nulls.
+    """
+    samples = stats.groupBy("run", "container", F.unix_seconds("ts").alias("t")).agg(
+        F.max("cpu_pct").alias("cpu"), F.max("mem_bytes").alias("mem")
+    )
+    # Each sample counts for the time since the one before it, at that one's values.
+    spans = with_previous(
+        samples, ["run", "container"], ["t"], F.floor(F.col("t") / SERIES_CHUNK_S), ["t", "cpu", "mem"]
+    )
+    seconds = F.col("t") - F.col("prev_t")
+    used = spans.groupBy(F.col("run").alias("run_name")).agg(
+        F.sum(F.coalesce(F.col("prev_cpu") / 100 * seconds, F.lit(0.0))).alias("cpu_core_seconds"),
+        F.sum(F.coalesce(F.col("prev_mem") / 1024**3 * seconds, F.lit(0.0))).alias("mem_gib_seconds"),
+    )
+    totals = runs.join(used, "run_name", "left")
+    for column, name in (("read_sectors", "read_bytes"), ("write_sectors", "written_bytes")):
+        totals = totals.join(_counter_rises(counters, column, name), "run_name", "left")
+    return totals.select(
+        "run_id", "run_name", "engine", "months", "nodes",
+        "cpu_core_seconds", "mem_gib_seconds", "read_bytes", "written_bytes",
+    )
+
+
+def _counter_rises(counters: DataFrame, column: str, name: str) -> DataFrame:
+    """Bytes by which a run's sector counter rose over all its disks: ``run_name, <name>``."""
+    readings = counters.where(F.col(column).isNotNull()).groupBy("run_name", "disk", "time_s").agg(
+        F.max(column).alias("sectors")
+    )
+    steps = with_previous(
+        readings, ["run_name", "disk"], ["time_s"], F.floor(F.col("time_s") / SERIES_CHUNK_S), ["sectors"]
+    )
+    rise = F.greatest(F.col("sectors") - F.coalesce("prev_sectors", "sectors"), F.lit(0))
+    return steps.groupBy("run_name").agg(F.sum(rise * SECTOR_BYTES).alias(name))
+
+
+def engine_speedup(runs: DataFrame, stats: DataFrame) -> DataFrame:
+    """Per months of data and nodes, both engines' mean times, Spark's speedup over
+    MapReduce, and each engine's gain over one node."""
+    times = stats.groupBy(F.col("run").alias("run_name")).agg(
+        (F.unix_seconds(F.max("ts")) - F.unix_seconds(F.min("ts"))).alias("seconds")
+    )
+    timed = runs.join(times, "run_name", "left")
+    engines = ("spark", "mapreduce")
+    of_engine = {e: F.when(F.col("engine") == e, F.col("seconds")) for e in engines}
+    means = timed.groupBy("months", "nodes").agg(
+        *[F.count(of_engine[e]).alias(f"{e}_runs") for e in engines],
+        *[F.avg(of_engine[e]).alias(f"{e}_seconds") for e in engines],
+    )
+    # One row per configuration: both windowed and grouped data are tiny.
+    same_months = Window.partitionBy("months")
+    scaling = [
+        F.try_divide(F.max(F.when(F.col("nodes") == 1, F.col(f"{e}_seconds"))).over(same_months), f"{e}_seconds")
+        .alias(f"{e}_scaling")
+        for e in engines
+    ]
+    return means.select(
+        *means.columns, F.try_divide("mapreduce_seconds", "spark_seconds").alias("speedup"), *scaling
+    )

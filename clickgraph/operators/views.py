@@ -6,11 +6,8 @@ that followed a link and has an earlier view that day takes that view's page as
 source, every other view gets a pseudo-source naming how the visitor arrived.  Pairs
 are then counted per wiki and month.
 
-Finding the previous view is a ``lag`` per visitor and day.  One crawler can hold a
-large share of all views, so the window is not keyed by visitor and day alone: each
-day is cut into hourly chunks, ``lag`` runs inside a chunk, and the first view of a
-chunk takes the last view of the visitor's nearest earlier chunk that day, found on a
-table with one row per chunk.
+One crawler can hold a large share of all views, so no window is keyed by visitor and
+day alone: each day is cut into hourly chunks (see ``operators.sequences``).
 """
 
 from __future__ import annotations
@@ -20,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from clickgraph.functions.text import strip_spaces
+from clickgraph.operators.sequences import with_previous
 
 CHUNK_SECONDS = 3600
 SECONDS_PER_DAY = 86400
@@ -51,30 +49,20 @@ def clean_views(views: DataFrame) -> DataFrame:
 def with_previous_page(views: DataFrame) -> DataFrame:
     """Add ``prev_view_page``: the page of the visitor's previous view that UTC day."""
     secs = F.unix_seconds(F.col("ts"))
-    base = views.withColumn("_day", F.floor(secs / SECONDS_PER_DAY)).withColumn(
-        "_chunk", F.floor(secs / CHUNK_SECONDS)
-    )
-    order = [F.col("ts"), F.col("view_id")]
-    in_chunk = Window.partitionBy("user_id", "_day", "_chunk").orderBy(*order)
-    chunked = base.withColumn("_prev", F.lag("page").over(in_chunk))
-    # Last page of every (visitor, day, chunk): one row per chunk.
-    chunk_last = base.groupBy("user_id", "_day", "_chunk").agg(
-        F.max_by("page", F.struct(*order)).alias("_last")
-    )
-    by_day = Window.partitionBy("user_id", "_day").orderBy("_chunk")
-    chunk_last = chunk_last.select(
-        "user_id", "_day", "_chunk", F.lag("_last").over(by_day).alias("_carry")
-    )
-    joined = chunked.join(chunk_last, ["user_id", "_day", "_chunk"], "left")
-    return joined.select(
-        *views.columns, F.coalesce(F.col("_prev"), F.col("_carry")).alias("prev_view_page")
-    )
+    by_day = views.withColumn("_day", F.floor(secs / SECONDS_PER_DAY))
+    found = with_previous(by_day, ["user_id", "_day"], ["ts", "view_id"], F.floor(secs / CHUNK_SECONDS), ["page"])
+    return found.select(*views.columns, F.col("prev_page").alias("prev_view_page"))
+
+
+def followed_link() -> Column:
+    """Whether a view followed a link from the visitor's previous view that day."""
+    return F.coalesce(F.col("referrer_kind") == "link", F.lit(False)) & F.col("prev_view_page").isNotNull()
 
 
 def view_pairs(views_with_prev: DataFrame, *extra: str) -> DataFrame:
     """Each view as a clickstream row (before counting), plus any ``extra`` columns."""
     kind = F.col("referrer_kind")
-    followed = (kind == "link") & F.col("prev_view_page").isNotNull()
+    followed = followed_link()
     source = F.lit(UNKNOWN_SOURCE[0])
     link_type = F.lit(UNKNOWN_SOURCE[1])
     for name, (pseudo, ltype) in PSEUDO_SOURCES.items():
@@ -99,3 +87,37 @@ def count_pairs(pairs: DataFrame) -> DataFrame:
 def views_to_clickstream(views: DataFrame) -> DataFrame:
     """Monthly counted clickstream pairs: ``lang, period, prev_page, curr_page, link_type, clicks``."""
     return count_pairs(view_pairs(with_previous_page(clean_views(views))))
+
+
+def navigation_trails(views: DataFrame) -> DataFrame:
+    """The pages each visitor went through by following links, one row per trail.
+
+    A view that followed a link continues the trail of the visitor's previous view that
+    UTC day; any other view starts one.  A view finds its trail's first view as the
+    latest start up to it: in its own hourly chunk, else in an earlier chunk of the day.
+    """
+    secs = F.unix_seconds(F.col("ts"))
+    series = ["user_id", "_day"]
+    place = F.struct("ts", "view_id")
+    marked = (
+        with_previous_page(clean_views(views))
+        .withColumn("_day", F.floor(secs / SECONDS_PER_DAY))
+        .withColumn("_chunk", F.floor(secs / CHUNK_SECONDS))
+        .withColumn("_start", F.when(~followed_link(), place))
+    )
+    so_far = Window.partitionBy(*series, "_chunk").orderBy("ts", "view_id").rowsBetween(Window.unboundedPreceding, 0)
+    earlier = Window.partitionBy(*series).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    carried = marked.groupBy(*series, "_chunk").agg(F.max("_start").alias("_last")).select(
+        *series, "_chunk", F.max("_last").over(earlier).alias("_carry")
+    )
+    trails = (
+        marked.withColumn("_own", F.max("_start").over(so_far))
+        .join(carried, [*series, "_chunk"])
+        .withColumn("trail_id", F.coalesce("_own", "_carry")["view_id"])
+    )
+    return trails.groupBy("trail_id", "user_id").agg(
+        F.min_by("lang", place).alias("lang"),
+        F.min("ts").alias("started_at"),
+        F.max("ts").alias("ended_at"),
+        F.transform(F.sort_array(F.collect_list(F.struct("ts", "view_id", "page"))), lambda v: v["page"]).alias("pages"),
+    )

@@ -10,12 +10,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickgraph.operators import cleaning, periods
+from clickgraph.operators import cleaning, periods, views
 from clickgraph.operators.indexing import with_row_index
 from clickgraph.operators.titles import title_variant_groups as _title_variant_groups
-from clickgraph.operators.views import views_to_clickstream as _views_to_clickstream
 from clickgraph.plans.sql import CLEAN_EDGES_PREFIX, CLEANED_ROWS, PARSED_LINES, VALID_ROWS
-from clickgraph.session import read_table
+from clickgraph.session import read_table, scratch_path
 from clickgraph.sources import dumps
 
 DEFAULT_LANG = "zh"
@@ -240,8 +239,16 @@ def title_variant_groups(spark: SparkSession, data_dir: str, lang: str = DEFAULT
 # --- page views ------------------------------------------------------------------------
 
 def views_to_clickstream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Monthly counted page-to-page pairs derived from single page views."""
-    return _views_to_clickstream(read_table(spark, data_dir, "page_views"))
+    """Monthly counted page-to-page pairs derived from single page views, stored by month."""
+    pairs = views.views_to_clickstream(read_table(spark, data_dir, "page_views"))
+    return store_monthly(pairs, scratch_path(spark, "monthly-clickstream"))
+
+
+def store_monthly(pairs: DataFrame, path: str) -> DataFrame:
+    """Write clickstream rows by month and return them as stored; months without new rows stay."""
+    (pairs.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("period").parquet(path))
+    return pairs.sparkSession.read.schema(pairs.schema).parquet(path).select(*pairs.columns)
 
 
 VIEWS_TO_CLICKSTREAM_SQL = r"""
@@ -263,3 +270,68 @@ p AS (SELECT lang, CAST(year(t) * 100 + month(t) AS INT) AS period,
       FROM h)
 SELECT lang, period, prev_page, curr_page, link_type, CAST(count(*) AS DOUBLE) AS clicks
 FROM p GROUP BY ALL"""
+
+
+
+def navigation_trails(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Visitors' click trails: the pages they went through by following links, in order."""
+    return views.navigation_trails(read_table(spark, data_dir, "page_views"))
+
+
+NAVIGATION_TRAILS_SQL = r"""
+WITH v AS (SELECT DISTINCT ON (view_id) * FROM page_views),
+c AS (SELECT view_id, user_id, ts, CAST(timezone('UTC', ts) AS DATE) AS day, lang, trim(page, ' ') AS page,
+             referrer_kind
+      FROM v WHERE page IS NOT NULL AND trim(page, ' ') <> ''),
+h AS (SELECT *, lag(page) OVER (PARTITION BY user_id, day ORDER BY ts, view_id) AS prev FROM c),
+s AS (SELECT *, last_value(CASE WHEN referrer_kind = 'link' AND prev IS NOT NULL THEN NULL ELSE view_id END IGNORE NULLS)
+                OVER (PARTITION BY user_id, day ORDER BY ts, view_id ROWS UNBOUNDED PRECEDING) AS trail_id
+      FROM h)
+SELECT trail_id, user_id, first(lang ORDER BY ts, view_id) AS lang, min(ts) AS started_at, max(ts) AS ended_at,
+       list(page ORDER BY ts, view_id) AS pages
+FROM s GROUP BY trail_id, user_id"""
+
+
+def page_traffic_profile(spark: SparkSession, data_dir: str, lang: str = DEFAULT_LANG) -> DataFrame:
+    """Per page, the clicks arriving from each kind of source and those leading on from it."""
+    valid = cleaning.valid_rows(records(spark, data_dir))
+    rows = valid.where((F.col("lang") == lang) & (F.col("prev_page") != F.col("curr_page")))
+    return traffic_profile(rows)
+
+
+def traffic_profile(rows: DataFrame) -> DataFrame:
+    """``page_traffic_profile`` of valid clickstream rows without self-loops."""
+    named = {f"from_{kind}": f"other-{kind}" for kind in ("search", "external", "empty", "internal", "other")}
+    source = F.col("prev_page")
+
+    def clicks_where(condition):
+        return F.sum(F.when(condition, F.col("clicks")).otherwise(0.0))
+
+    arriving = rows.groupBy(F.col("curr_page").alias("page")).agg(
+        F.sum("clicks").alias("clicks_in"),
+        *[clicks_where(source == title).alias(name) for name, title in named.items()],
+        clicks_where(~source.isin(*named.values())).alias("from_pages"),
+    )
+    leaving = rows.groupBy(source.alias("page")).agg(F.sum("clicks").alias("clicks_out"))
+    out = F.coalesce("clicks_out", F.lit(0.0))
+    return arriving.join(leaving, "page", "left").select(
+        *arriving.columns, out.alias("clicks_out"), F.try_divide(out, "clicks_in").alias("onward_share")
+    )
+
+
+PAGE_TRAFFIC_PROFILE_SQL = "WITH " + VALID_ROWS + """,
+r AS (SELECT * FROM valid WHERE lang = 'zh' AND prev_page <> curr_page),
+arriving AS (
+  SELECT curr_page AS page, sum(clicks) AS clicks_in,
+         coalesce(sum(clicks) FILTER (prev_page = 'other-search'), 0) AS from_search,
+         coalesce(sum(clicks) FILTER (prev_page = 'other-external'), 0) AS from_external,
+         coalesce(sum(clicks) FILTER (prev_page = 'other-empty'), 0) AS from_empty,
+         coalesce(sum(clicks) FILTER (prev_page = 'other-internal'), 0) AS from_internal,
+         coalesce(sum(clicks) FILTER (prev_page = 'other-other'), 0) AS from_other,
+         coalesce(sum(clicks) FILTER (prev_page NOT IN (
+           'other-search', 'other-external', 'other-empty', 'other-internal', 'other-other')), 0) AS from_pages
+  FROM r GROUP BY curr_page),
+leaving AS (SELECT prev_page AS page, sum(clicks) AS clicks_out FROM r GROUP BY prev_page)
+SELECT a.*, coalesce(l.clicks_out, 0) AS clicks_out,
+       CASE WHEN a.clicks_in <> 0 THEN coalesce(l.clicks_out, 0) / a.clicks_in END AS onward_share
+FROM arriving a LEFT JOIN leaving l USING (page)"""

@@ -11,8 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from clickgraph.operators import cleaning, graph
-from clickgraph.operators.paths import two_step_paths as _two_step_paths
+from clickgraph.operators import cleaning, graph, paths
 from clickgraph.operators.ranking import top_k, top_k_per_group
 from clickgraph.plans.clickstream import DEFAULT_LANG, edges, records
 from clickgraph.plans.sql import CLEAN_EDGES_PREFIX, CLEANED_ROWS, VALID_ROWS
@@ -225,4 +224,9 @@ FROM m a LEFT JOIN m b ON a.page = b.page AND b.mi = a.mi - 1"""
 
 def two_step_paths(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
     """The most travelled two-click paths a→b→c estimated from monthly pair counts."""
-    return _two_step_paths(edges(spark, data_dir, DEFAULT_LANG, "period"), k)
+    return paths.two_step_paths(edges(spark, data_dir, DEFAULT_LANG, "period"), k)
+
+
+def click_distance(spark: SparkSession, data_dir: str, start: str = "Start_Page") -> DataFrame:
+    """The fewest clicks that lead from ``start`` to every page, and the page to come through."""
+    return paths.click_distance(edges(spark, data_dir), start)

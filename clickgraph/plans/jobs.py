@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from clickgraph.functions.text import dump_lang, strip_spaces
 from clickgraph.operators import cleaning, pagerank, ranking
@@ -23,6 +24,10 @@ from clickgraph.sources import dumps, sinks, snapshots
 PREPARED_COLUMNS = [
     "row_index", "period", "prev_page", "curr_page", "link_type", "clicks", "file_name", "line_no",
 ]
+STORED_SCHEMA = (
+    "month_row bigint, prev_page string, curr_page string, link_type string, clicks double, "
+    "file_name string, line_no bigint, period int"
+)
 
 
 def lines_of(spark: SparkSession, data_dir: str) -> str:
@@ -79,26 +84,57 @@ def prepare_clickstream(
     """Parse, validate, clean and number one wiki's dump lines; store them by month.
 
     Cleaned rows go to ``output_path`` and refused lines (with their reason) to
-    ``quarantine_path``, both partitioned by ``period``.  Writing overwrites only the
-    months being loaded, so reloading a month replaces it and never duplicates rows.
-    Rows are numbered 0..n-1 by (period, file_name, line_no).
+    ``quarantine_path``, both partitioned by ``period``.  Every month that has lines in
+    the input replaces what was stored for it, also when none of its lines is left;
+    other months stay as they are.  Rows are stored with their place in their month, so
+    ``read_prepared`` numbers the whole store 0..n-1 after any reload.
     """
-    # Both outputs read the parsed lines, which are kept so that lines are parsed once.
-    classified = classify_wiki(dumps.read_dump_lines(spark, input_path), lang, first, last).persist()
+    # Both outputs read the parsed lines, so these are written once to shared storage.
+    staged = scratch_path(spark, "dump-lines")
+    classify_wiki(dumps.read_dump_lines(spark, input_path), lang, first, last).write.parquet(staged)
+    classified = spark.read.parquet(staged)
+    months = {r["period"] for r in classified.select("period").distinct().collect()}
     rows, refused = split_outcomes(classified)
-    order = [F.col("period"), F.col("file_name"), F.col("line_no")]
-    numbered = with_row_index(rows, order).select(*PREPARED_COLUMNS)
-    (numbered.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("period").parquet(output_path))
-    (refused.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("period").parquet(quarantine_path))
-    classified.unpersist()
-    stored = spark.read.parquet(output_path)
+    numbered = with_row_index(rows, [F.col("period"), F.col("file_name"), F.col("line_no")])
+    starts = numbered.groupBy("period").agg(F.min("row_index").alias("month_start"))
+    in_month = numbered.join(F.broadcast(starts), "period").select(  # one row per month
+        (F.col("row_index") - F.col("month_start")).alias("month_row"), *PREPARED_COLUMNS[1:]
+    )
+    replace_months(in_month, months, output_path)
+    replace_months(refused, months, quarantine_path)
+    return read_prepared(spark, output_path, first, last)
+
+
+def replace_months(rows: DataFrame, months: set[int], path: str) -> None:
+    """Store ``rows`` by month in place of what ``path`` held for ``months``.
+
+    A dynamic overwrite only touches months that have rows; each of the others is
+    overwritten with an empty table.
+    """
+    (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("period").parquet(path))
+    filled = {r["period"] for r in rows.select("period").distinct().collect()}
+    for month in sorted(months - filled):
+        rows.where(F.lit(False)).drop("period").write.mode("overwrite").parquet(f"{path}/period={month}")
+
+
+def read_prepared(
+    spark: SparkSession, path: str, first: int | None = None, last: int | None = None
+) -> DataFrame:
+    """The stored clickstream of a range of months, numbered 0..n-1 by (period, file_name, line_no)."""
+    stored = spark.read.schema(STORED_SCHEMA).parquet(path)
     if first is not None:
         stored = stored.where(F.col("period") >= first)
     if last is not None:
         stored = stored.where(F.col("period") <= last)
-    return stored.select(*PREPARED_COLUMNS)
+    # One row per month, in the window and in the broadcast.
+    earlier = Window.orderBy("period").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = stored.groupBy("period").agg(F.count(F.lit(1)).alias("month_rows")).select(
+        "period", F.coalesce(F.sum("month_rows").over(earlier), F.lit(0)).alias("rows_before")
+    )
+    return stored.join(F.broadcast(offsets), "period").select(
+        (F.col("rows_before") + F.col("month_row")).alias("row_index"), *PREPARED_COLUMNS[1:]
+    )
 
 
 def clickstream_prepare(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -113,18 +149,80 @@ SELECT CAST(row_number() OVER (ORDER BY period, file_name, line_no) - 1 AS BIGIN
 FROM prepared"""
 
 
-def job_edges(spark: SparkSession, input_path: str, lang: str = DEFAULT_LANG) -> DataFrame:
-    rows, _ = prepared_rows(dumps.read_dump_lines(spark, input_path), lang)
+def load_dumps_strict(
+    spark: SparkSession, input_path: str, output_path: str, stop_on_bad_count: bool = False
+) -> DataFrame:
+    """Load whole dump files or nothing of them; returns what became of each file.
+
+    A file with an unreadable click count fails: nothing of it is stored, and its first
+    such line is reported.  Accepted records of the other files are written by wiki and
+    month, in place of what those months held.  With ``stop_on_bad_count`` the first such
+    file ends the job with a ``ValueError`` before anything is stored.
+    """
+    staged = scratch_path(spark, "dump-lines")
+    dumps.classify_lines(dumps.read_dump_lines(spark, input_path)).write.parquet(staged)
+    classified = spark.read.parquet(staged)
+    bad = F.col("outcome") == dumps.BAD_COUNT
+    files = classified.groupBy("file_name").agg(
+        F.count_if(F.col("outcome") == dumps.ACCEPTED).alias("accepted"),
+        F.count_if(bad).alias("bad_counts"),
+        F.min(F.when(bad, F.struct("line_no", "line"))).alias("first_bad"),
+    )
+    failed = files.where(F.col("bad_counts") > 0)
+    if stop_on_bad_count and (found := failed.orderBy("file_name").first()):
+        line_no, line = found["first_bad"]
+        raise ValueError(f"{found['file_name']}, line {line_no}: unreadable click count in {line!r}")
+    records = dumps.accepted_records(classified).join(failed.select("file_name"), "file_name", "left_anti")
+    (records.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("lang", "period").parquet(output_path))
+    loaded = F.col("bad_counts") == 0
+    return files.select(
+        "file_name",
+        loaded.alias("loaded"),
+        F.when(loaded, F.col("accepted")).otherwise(0).alias("records"),
+        "bad_counts",
+        F.col("first_bad.line_no").alias("first_bad_line_no"),
+        F.col("first_bad.line").alias("first_bad_line"),
+    )
+
+
+def clickstream_load_strict(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which dump files load in strict mode, and the first bad line of those that don't."""
+    return load_dumps_strict(spark, lines_of(spark, data_dir), scratch_path(spark, "strict-load"))
+
+
+CLICKSTREAM_LOAD_STRICT_SQL = "WITH " + PARSED_LINES + """
+SELECT file_name, count(*) FILTER (outcome = 'bad_count') = 0 AS loaded,
+       CASE WHEN count(*) FILTER (outcome = 'bad_count') = 0
+            THEN count(*) FILTER (outcome = 'accepted') ELSE 0 END AS records,
+       count(*) FILTER (outcome = 'bad_count') AS bad_counts,
+       min(line_no) FILTER (outcome = 'bad_count') AS first_bad_line_no,
+       arg_min(line, line_no) FILTER (outcome = 'bad_count') AS first_bad_line
+FROM parsed GROUP BY file_name"""
+
+
+def job_edges(
+    spark: SparkSession, input_path: str, lang: str = DEFAULT_LANG, quarantine_path: str | None = None
+) -> DataFrame:
+    """Edge rows of one wiki's dump lines; refused lines go to ``quarantine_path``, if given."""
+    rows, refused = prepared_rows(dumps.read_dump_lines(spark, input_path), lang)
+    if quarantine_path:
+        refused.write.mode("overwrite").partitionBy("period").parquet(quarantine_path)
     return cleaning.to_edges(rows)
 
 
 def run_pagerank_uniform_job(
-    spark: SparkSession, input_path: str, output_path: str, rounds: int = pagerank.ROUNDS, lang: str = DEFAULT_LANG
+    spark: SparkSession,
+    input_path: str,
+    output_path: str,
+    rounds: int = pagerank.ROUNDS,
+    lang: str = DEFAULT_LANG,
+    quarantine_path: str | None = None,
 ) -> DataFrame:
     """Uniform PageRank from dump lines; writes ``page⇥rank⇥links`` text lines."""
     from clickgraph.plans.ranking import uniform_with_links
 
-    ranked = uniform_with_links(job_edges(spark, input_path, lang), rounds)
+    ranked = uniform_with_links(job_edges(spark, input_path, lang, quarantine_path), rounds)
     sinks.write_rank_links(ranked, output_path)
     return ranked
 
@@ -132,7 +230,9 @@ def run_pagerank_uniform_job(
 def pagerank_uniform_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The flagship job: ten rounds of uniform PageRank from raw dump lines."""
     out = scratch_path(spark, "pagerank-uniform")
-    return run_pagerank_uniform_job(spark, lines_of(spark, data_dir), out)
+    return run_pagerank_uniform_job(
+        spark, lines_of(spark, data_dir), f"{out}/ranks", quarantine_path=f"{out}/quarantine"
+    )
 
 
 PREPARED_EDGES_PREFIX = "WITH " + PARSED_LINES + ",\n" + PREPARED_ZH_LINES + """,
@@ -146,7 +246,12 @@ JOIN (SELECT src, list_sort(list(dst)) AS links FROM edges GROUP BY src) a ON a.
 
 
 def run_pagerank_weighted_job(
-    spark: SparkSession, input_path: str, output_path: str, rounds: int = pagerank.ROUNDS, lang: str = DEFAULT_LANG
+    spark: SparkSession,
+    input_path: str,
+    output_path: str,
+    rounds: int = pagerank.ROUNDS,
+    lang: str = DEFAULT_LANG,
+    quarantine_path: str | None = None,
 ) -> DataFrame:
     """Weighted PageRank from dump lines.
 
@@ -154,7 +259,8 @@ def run_pagerank_weighted_job(
     ``<output_path>/ranks`` and the top ten as ``page: rank`` (5 decimals) to
     ``<output_path>/top10``; returns all pages with their position.
     """
-    ranks = pagerank.rank_graph(job_edges(spark, input_path, lang), pagerank.WEIGHTED, rounds=rounds)
+    edge_rows = job_edges(spark, input_path, lang, quarantine_path)
+    ranks = pagerank.rank_graph(edge_rows, pagerank.WEIGHTED, rounds=rounds)
     sinks.write_sorted_ranks(ranks, f"{output_path}/ranks")
     top = ranking.top_pages_labelled(ranks, 10)
     sinks.labelled_top_lines(top).coalesce(1).write.mode("overwrite").text(f"{output_path}/top10")
@@ -164,7 +270,9 @@ def run_pagerank_weighted_job(
 def pagerank_weighted_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weighted PageRank from raw dump lines, written in rank order with a top-ten report."""
     out = scratch_path(spark, "pagerank-weighted")
-    return run_pagerank_weighted_job(spark, lines_of(spark, data_dir), out)
+    return run_pagerank_weighted_job(
+        spark, lines_of(spark, data_dir), out, quarantine_path=f"{out}/quarantine"
+    )
 
 
 PAGERANK_WEIGHTED_JOB_SQL = graph_rank_sql(
@@ -174,10 +282,18 @@ SELECT row_number() OVER (ORDER BY round(rank, 12) DESC, page) AS position, page
 
 
 def run_in_weight_score_job(
-    spark: SparkSession, input_path: str, output_path: str, lang: str = DEFAULT_LANG
+    spark: SparkSession,
+    input_path: str,
+    output_path: str,
+    lang: str = DEFAULT_LANG,
+    quarantine_path: str | None = None,
 ) -> DataFrame:
     """One damped round of received clicks; writes ``page⇥score⇥dst:weight,…`` in page order."""
-    scored = pagerank.in_weight_score(job_edges(spark, input_path, lang))
+    scored = pagerank.in_weight_score(job_edges(spark, input_path, lang, quarantine_path))
+    # The scores are stored once; the text and the caller both read them from there.
+    staged = scratch_path(spark, "scores")
+    scored.write.parquet(staged)
+    scored = spark.read.parquet(staged)
     sinks.write_score_links(scored, output_path)
     return scored
 
@@ -185,7 +301,9 @@ def run_in_weight_score_job(
 def in_weight_score_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """One damped round of received clicks from raw dump lines, written in page order."""
     out = scratch_path(spark, "in-weight-score")
-    return run_in_weight_score_job(spark, lines_of(spark, data_dir), out)
+    return run_in_weight_score_job(
+        spark, lines_of(spark, data_dir), f"{out}/scores", quarantine_path=f"{out}/quarantine"
+    )
 
 
 IN_WEIGHT_SCORE_JOB_SQL = PREPARED_EDGES_PREFIX + """,
@@ -209,9 +327,13 @@ def resumable_pagerank(
     """PageRank that saves every round under ``snapshot_root`` and resumes from the
     last complete snapshot; a resumed run ends exactly as an unbroken one.
 
+    Only snapshots of the same edges, variant and damping are resumed: each such run has
+    a folder of its own, which ``snapshots.run_path`` names.
+
     ``stop_after`` ends the run after that round (as an interrupted run would).
     Returns the ranks after the last round run: ``page, rank``.
     """
+    snapshot_root = snapshots.run_path(snapshot_root, edge_rows, variant, damping)
     share = pagerank.WEIGHTED if variant == pagerank.WEIGHTED else pagerank.UNIFORM
     graph = pagerank.prepare_graph(edge_rows, share, with_vertices=(variant == pagerank.TEXTBOOK))
     saved = [k for k in snapshots.complete_rounds(spark, snapshot_root) if k <= rounds]
@@ -238,10 +360,21 @@ def pagerank_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     return resumable_pagerank(spark, edges(spark, data_dir), root)
 
 
-def _resume_sql() -> str:
+def rank_snapshot_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each page's uniform rank settles: its rank after every saved round."""
+    root, edge_rows = scratch_path(spark, "rank-history"), edges(spark, data_dir)
+    resumable_pagerank(spark, edge_rows, root)
+    run = snapshots.run_path(root, edge_rows, pagerank.UNIFORM, pagerank.DAMPING)
+    return snapshots.load_history(spark, run)
+
+
+def _resume_sql(select: str) -> str:
     from clickgraph.plans.ranking import UNIFORM_RANKS_SQL
 
-    return UNIFORM_RANKS_SQL + "\nSELECT page, rank FROM r10"
+    return UNIFORM_RANKS_SQL + "\n" + select
 
 
-PAGERANK_RESUME_SQL = _resume_sql()
+PAGERANK_RESUME_SQL = _resume_sql("SELECT page, rank FROM r10")
+RANK_SNAPSHOT_HISTORY_SQL = _resume_sql(
+    " UNION ALL ".join(f"SELECT page, CAST({k} AS INT) AS round_no, rank FROM r{k}" for k in range(1, 11))
+)

@@ -22,11 +22,6 @@ from clickgraph.session import read_table
 ALL_EDGES = "SELECT 0 AS g, src, dst, weight FROM edges"
 
 
-def uniform_ranks(e: DataFrame, rounds: int = pagerank.ROUNDS) -> DataFrame:
-    """Uniform ranks after the last round, before any join with out-links."""
-    return pagerank.rank_graph(e, pagerank.UNIFORM, rounds=rounds)
-
-
 def uniform_with_links(e: DataFrame, rounds: int = pagerank.ROUNDS) -> DataFrame:
     """Uniform ranks of pages that are sources, with their sorted link targets."""
     g = pagerank.prepare_graph(e, pagerank.UNIFORM)
@@ -126,15 +121,18 @@ FROM allr JOIN stop USING (k)"""
 PAGERANK_CONVERGED_SQL = _converged_sql()
 
 
-def _src_pages(e: DataFrame, *keys: str) -> DataFrame:
-    return e.select(*keys, F.col("src").alias("page")).distinct()
+def source_ranks(e: DataFrame, *keys: str) -> DataFrame:
+    """Uniform ranks of the pages that are sources, for each graph of ``keys``."""
+    g = pagerank.prepare_graph(e, pagerank.UNIFORM, keys)
+    ranks = pagerank.run_pagerank(g, pagerank.UNIFORM).ranks
+    sources = g.sources.select(*keys, F.col("src").alias("page"))
+    return ranks.join(sources, [*keys, "page"], "left_semi").select(*keys, "page", "rank")
 
 
 def pagerank_per_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Uniform PageRank run separately on every month; all months ranked in one loop."""
     e = edges(spark, data_dir, DEFAULT_LANG, "period")
-    ranks = pagerank.rank_graph(e, pagerank.UNIFORM, keys=["period"])
-    return ranks.join(_src_pages(e, "period"), ["period", "page"], "left_semi").select("period", "page", "rank")
+    return source_ranks(e, "period")
 
 
 PAGERANK_PER_MONTH_SQL = graph_rank_sql(
@@ -147,8 +145,7 @@ WHERE (g, page) IN (SELECT (g, src) FROM ge)"""
 def pagerank_month_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Uniform PageRank on the first 6, 9, 12, 15 and 18 months, all windows in one loop."""
     e = periods.month_window_edges(edges(spark, data_dir, DEFAULT_LANG, "period")).drop("period")
-    ranks = pagerank.rank_graph(e, pagerank.UNIFORM, keys=["months"])
-    return ranks.join(_src_pages(e, "months"), ["months", "page"], "left_semi").select("months", "page", "rank")
+    return source_ranks(e, "months")
 
 
 def _window_ge() -> str:
@@ -166,18 +163,29 @@ WHERE (g, page) IN (SELECT (g, src) FROM ge)"""
 
 
 def rank_mass_by_round(spark: SparkSession, data_dir: str, rounds: int = 10) -> DataFrame:
-    """Per variant and round, the pages holding rank and their total rank."""
+    """Per variant and round, the pages holding rank and their total rank.
+
+    A round that leaves no page with a rank has 0 pages and a total of 0.
+    """
     e = edges(spark, data_dir)
+    by_degree = pagerank.prepare_graph(e, pagerank.UNIFORM, with_vertices=True)
+    graphs = {
+        pagerank.UNIFORM: by_degree,
+        pagerank.WEIGHTED: pagerank.prepare_graph(e, pagerank.WEIGHTED),
+        pagerank.TEXTBOOK: by_degree,
+    }
     traces = []
-    for variant in (pagerank.UNIFORM, pagerank.WEIGHTED, pagerank.TEXTBOOK):
-        share = pagerank.WEIGHTED if variant == pagerank.WEIGHTED else pagerank.UNIFORM
-        g = pagerank.prepare_graph(e, share, with_vertices=(variant == pagerank.TEXTBOOK))
-        result = pagerank.run_pagerank(g, variant, rounds, trace=True)
-        for t in result.trace:
+    for variant, g in graphs.items():
+        for t in pagerank.run_pagerank(g, variant, rounds, trace=True).trace:
             traces.append(t.select(F.lit(variant).alias("variant"), "round_no", "pages", "total_rank"))
-    out = reduce(DataFrame.unionByName, traces)
-    return out.select(
-        "variant", F.col("round_no").cast("int").alias("round_no"), F.col("pages").cast("bigint"), "total_rank"
+    wanted = spark.range(rounds + 1).select(
+        F.explode(F.array(*map(F.lit, graphs))).alias("variant"), F.col("id").cast("int").alias("round_no")
+    )
+    return wanted.join(reduce(DataFrame.unionByName, traces), ["variant", "round_no"], "left").select(
+        "variant",
+        "round_no",
+        F.coalesce("pages", F.lit(0)).cast("bigint").alias("pages"),
+        F.coalesce("total_rank", F.lit(0.0)).alias("total_rank"),
     )
 
 
@@ -188,7 +196,7 @@ def _mass_sql() -> str:
     for v, n in (("uniform", "u"), ("weighted", "w"), ("textbook", "t")):
         chunks.append(rank_rounds(v, 10, name=n))
         selects += [
-            f"SELECT '{v}' AS variant, {k} AS round_no, count(*) AS pages, sum(rank) AS total_rank FROM {n}{k}"
+            f"SELECT '{v}' AS variant, {k} AS round_no, count(*) AS pages, coalesce(sum(rank), 0.0) AS total_rank FROM {n}{k}"
             for k in range(11)
         ]
     return (
@@ -282,9 +290,10 @@ def variant_rank_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """The four ranking variants side by side for every page."""
     e = edges(spark, data_dir)
     pages = graph.all_pages(e)
-    uni = uniform_ranks(e).withColumnRenamed("rank", "uniform_rank")
+    by_degree = pagerank.prepare_graph(e, pagerank.UNIFORM, with_vertices=True)
+    uni = pagerank.run_pagerank(by_degree, pagerank.UNIFORM).ranks.withColumnRenamed("rank", "uniform_rank")
     wei = pagerank.rank_graph(e, pagerank.WEIGHTED).withColumnRenamed("rank", "weighted_rank")
-    tex = pagerank.rank_graph(e, pagerank.TEXTBOOK).withColumnRenamed("rank", "textbook_rank")
+    tex = pagerank.run_pagerank(by_degree, pagerank.TEXTBOOK).ranks.withColumnRenamed("rank", "textbook_rank")
     inw = pagerank.in_weight_score(e).select("page", F.col("score").alias("in_weight_score"))
     return (
         pages.join(uni, "page", "left").join(wei, "page", "left").join(tex, "page", "left").join(inw, "page", "left")
@@ -314,8 +323,7 @@ def views_pagerank_top10(spark: SparkSession, data_dir: str, lang: str = DEFAULT
     """Top ten pages by uniform PageRank, straight from single page views."""
     pairs = views_to_clickstream(read_table(spark, data_dir, "page_views"))
     e = cleaning.to_edges(cleaning.clean_clickstream(pairs, lang))
-    ranks = uniform_ranks(e).join(_src_pages(e), "page", "left_semi")
-    return ranking.leaderboard(ranks, 10)
+    return ranking.leaderboard(source_ranks(e), 10)
 
 
 def _views_top10_sql() -> str:

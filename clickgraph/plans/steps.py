@@ -14,10 +14,11 @@ from pyspark.sql import functions as F
 
 from clickgraph.operators import pagerank
 from clickgraph.operators.views import views_to_clickstream
+from clickgraph.plans import jobs
 from clickgraph.plans.clickstream import edges
 from clickgraph.plans.ranking import uniform_with_links
 from clickgraph.session import read_table, scratch_path
-from clickgraph.sources import dumps, sinks, snapshots
+from clickgraph.sources import dumps, sinks
 
 
 def _classified(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,10 +56,10 @@ def initial_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def join_edges_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each merged edge with its share and its source's starting rank."""
-    g = _graph(spark, data_dir)
-    ranks = pagerank.start_ranks(g, pagerank.UNIFORM).withColumnRenamed("page", "src")
-    return g.shares.join(ranks, [*g.keys, "src"]).select("src", "dst", "share", "rank")
+    """Each edge row with its clicks and its source's starting rank."""
+    e = edges(spark, data_dir)
+    ranks = e.select("src").distinct().withColumn("rank", F.lit(1.0))
+    return e.join(ranks, "src").select("src", "dst", "weight", "rank")
 
 
 def _contributions(spark: SparkSession, data_dir: str, share: str) -> DataFrame:
@@ -148,14 +149,7 @@ def sink_score_links(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rank_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save every round of a uniform run and read all complete snapshots back, by round."""
-    from clickgraph.plans.jobs import resumable_pagerank
-
-    root = scratch_path(spark, "rank-snapshots")
-    resumable_pagerank(spark, edges(spark, data_dir), root)
-    rounds = snapshots.complete_rounds(spark, root)
-    return spark.read.parquet(*[snapshots.round_path(root, k) for k in rounds]).select(
-        F.regexp_extract(F.input_file_name(), r"round=([0-9]+)", 1).cast("int").alias("round_no"), "page", "rank"
-    )
+    return jobs.rank_snapshot_history(spark, data_dir).select("round_no", "page", "rank")
 
 
 def _sql():

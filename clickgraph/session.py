@@ -79,6 +79,11 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{checkpoint_root(spark).rstrip('/')}/{label}-{uuid.uuid4().hex}"
 
 
+def table_path(data_dir: str, name: str) -> str:
+    """Where table ``name`` is stored: ``<data_dir>/<name>.parquet``."""
+    return f"{data_dir.rstrip('/')}/{name}.parquet"
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read table ``name`` stored as ``<data_dir>/<name>.parquet``."""
-    return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
+    """Read table ``name`` of ``data_dir``."""
+    return spark.read.parquet(table_path(data_dir, name))

@@ -26,7 +26,8 @@ from clickgraph.schemas import HEADER_COUNT_FIELD
 
 ACCEPTED = "accepted"
 HEADER = "header"
-REFUSAL_REASONS = ("too_few_fields", "bad_count", "empty_page")
+BAD_COUNT = "bad_count"
+REFUSAL_REASONS = ("too_few_fields", BAD_COUNT, "empty_page")
 
 
 def read_dump_text(spark: SparkSession, paths: str | list[str]) -> DataFrame:
@@ -81,7 +82,7 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     outcome = (
         F.when((n_fields >= 4) & (count_text == HEADER_COUNT_FIELD), F.lit(HEADER))
         .when(n_fields < 4, F.lit("too_few_fields"))
-        .when(clicks.isNull(), F.lit("bad_count"))
+        .when(clicks.isNull(), F.lit(BAD_COUNT))
         .when((first == "") | (second == ""), F.lit("empty_page"))
         .otherwise(F.lit(ACCEPTED))
     )

@@ -1,12 +1,13 @@
 """Streaming ingestion of clickstream dump files as they land.
 
-Each micro-batch holds the lines of newly arrived dump files.  Lines are parsed,
-validated and cleaned exactly as the batch preparation does; cleaned rows are
-appended by month, refused lines go to a quarantine table with their reason.
-
-A ledger records every dump file name already ingested, so a file delivered again
-adds nothing.  Every write of micro-batch B goes to partitions tagged with B and
-replaces them, so a micro-batch that is re-run after a failure rewrites its own
+Each micro-batch holds newly arrived dump lines.  They are parsed, validated and
+cleaned exactly as the batch preparation does; cleaned rows are appended by month,
+refused lines go to a quarantine table with their reason.
+
+A line is known by its file name and line number.  Lines that earlier micro-batches
+stored are left out, so a file delivered again adds nothing, and a dump file may arrive
+in any number of parts.  Every write of micro-batch B goes to partitions tagged with B
+and replaces them, so a micro-batch that is re-run after a failure rewrites its own
 output instead of adding to it.
 """
 
@@ -16,42 +17,39 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from clickgraph.functions.text import dump_period
 from clickgraph.plans.jobs import prepared_rows
 from clickgraph.schemas import DUMP_LINE_SCHEMA
 
 BATCH_COLUMN = "ingest_batch"
-BROADCAST_FILES = 100_000
+LINE_KEY = ["file_name", "line_no"]
 INGESTED_COLUMNS = ["period", "prev_page", "curr_page", "link_type", "clicks", "file_name", "line_no"]
+INGESTED_SCHEMA = (
+    "prev_page string, curr_page string, link_type string, clicks double, file_name string, line_no bigint, period int"
+)
 
 
-def _path_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
+def _append_new(lines: DataFrame, months: list[int], path: str, batch_id: int) -> None:
+    """Append the lines that no earlier micro-batch stored under ``path``.
 
-def _write_batch(df: DataFrame, path: str, batch_id: int, *partitions: str) -> None:
-    (df.withColumn(BATCH_COLUMN, F.lit(batch_id)).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy(*partitions, BATCH_COLUMN).parquet(path))
+    A file's name fixes its month, so only the months of this micro-batch are read.
+    """
+    spark = lines.sparkSession
+    if batch_id > 0:
+        stored = spark.read.schema(f"file_name string, line_no bigint, period int, {BATCH_COLUMN} bigint").parquet(path)
+        seen = stored.where(F.col("period").isin(months) & (F.col(BATCH_COLUMN) < batch_id))
+        lines = lines.join(seen.select(*LINE_KEY), LINE_KEY, "left_anti")
+    (lines.withColumn(BATCH_COLUMN, F.lit(batch_id)).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("period", BATCH_COLUMN).parquet(path))
 
 
-def ingest_batch(
-    batch: DataFrame, batch_id: int, output_dir: str, quarantine_dir: str, ledger_dir: str, lang: str
-) -> None:
+def ingest_batch(batch: DataFrame, batch_id: int, output_dir: str, quarantine_dir: str, lang: str) -> None:
     """Process one micro-batch of dump lines (see the module description)."""
-    spark = batch.sparkSession
-    files = batch.select("file_name").distinct()
-    if _path_exists(spark, ledger_dir):
-        done = spark.read.parquet(ledger_dir).where(F.col(BATCH_COLUMN) < batch_id).select("file_name")
-        files = files.join(done, "file_name", "left_anti")
-    files = files.checkpoint(eager=True)
-    # One row per dump file in the micro-batch; broadcast only below a counted size.
-    small = files.count() <= BROADCAST_FILES
-    fresh = batch.join(F.broadcast(files) if small else files, "file_name", "left_semi")
-    rows, refused = prepared_rows(fresh, lang)
-    _write_batch(rows.select(*INGESTED_COLUMNS), output_dir, batch_id, "period")
-    _write_batch(refused, quarantine_dir, batch_id, "period")
-    _write_batch(files, ledger_dir, batch_id)
+    # The months that a micro-batch touches: a handful of values.
+    months = [r["period"] for r in batch.select(dump_period(F.col("file_name")).alias("period")).distinct().collect()]
+    rows, refused = prepared_rows(batch, lang)
+    _append_new(rows.select(*INGESTED_COLUMNS), months, output_dir, batch_id)
+    _append_new(refused, months, quarantine_dir, batch_id)
 
 
 def start_click_lines_stream(
@@ -59,7 +57,6 @@ def start_click_lines_stream(
     source_dir: str,
     output_dir: str,
     quarantine_dir: str,
-    ledger_dir: str,
     checkpoint_dir: str,
     lang: str = "zh",
     max_files_per_trigger: int | None = None,
@@ -72,11 +69,11 @@ def start_click_lines_stream(
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     lines = reader.parquet(source_dir)
     writer = lines.writeStream.option("checkpointLocation", checkpoint_dir).foreachBatch(
-        lambda df, batch_id: ingest_batch(df, batch_id, output_dir, quarantine_dir, ledger_dir, lang)
+        lambda df, batch_id: ingest_batch(df, batch_id, output_dir, quarantine_dir, lang)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
     return writer.start()
 
 
 def read_ingested(spark: SparkSession, output_dir: str) -> DataFrame:
-    return spark.read.parquet(output_dir).select(*INGESTED_COLUMNS)
+    return spark.read.schema(INGESTED_SCHEMA).parquet(output_dir).select(*INGESTED_COLUMNS)

@@ -27,10 +27,11 @@ def test_resumed_run_equals_unbroken_run(spark, six, tmp_path):
     unbroken = ranks(jobs.resumable_pagerank(spark, six, str(tmp_path / "a")))
     root = str(tmp_path / "b")
     jobs.resumable_pagerank(spark, six, root, stop_after=4)
-    assert snapshots.complete_rounds(spark, root) == [1, 2, 3, 4]
+    run = snapshots.run_path(root, six, pr.UNIFORM, pr.DAMPING)
+    assert snapshots.complete_rounds(spark, run) == [1, 2, 3, 4]
     # A half-written round 5 (no success marker) must be ignored.
-    os.makedirs(os.path.join(root, "round=5"))
-    with open(os.path.join(root, "round=5", "part-00000.parquet"), "wb") as handle:
+    os.makedirs(os.path.join(run, "round=5"))
+    with open(os.path.join(run, "round=5", "part-00000.parquet"), "wb") as handle:
         handle.write(b"not parquet")
     resumed = ranks(jobs.resumable_pagerank(spark, six, root))
     assert resumed.keys() == unbroken.keys()
@@ -39,6 +40,15 @@ def test_resumed_run_equals_unbroken_run(spark, six, tmp_path):
     assert resumed["A"] == pytest.approx(0.426032, abs=1e-6)
 
 
+def test_snapshots_of_other_edges_or_parameters_are_not_resumed(spark, six, tmp_path):
+    root = str(tmp_path)
+    jobs.resumable_pagerank(spark, six, root, rounds=2)
+    other = spark.createDataFrame([("X", "Y", 1.0), ("Y", "X", 1.0)], six.schema)
+    assert ranks(jobs.resumable_pagerank(spark, other, root, rounds=2)) == {"X": 1.0, "Y": 1.0}
+    slower = ranks(jobs.resumable_pagerank(spark, six, root, rounds=1, damping=0.5))
+    assert slower["F"] == 1.0 and slower["D"] == pytest.approx(0.75)
+
+
 def test_rank_links_lines(spark, six):
     from clickgraph.plans.ranking import uniform_with_links
 
@@ -59,22 +69,65 @@ def test_score_links_lines(spark, six):
     assert "D\t8.65\t" in lines
 
 
+JAN, FEB, MAR = (f"clickstream-zhwiki-2024-0{m}-000.tsv" for m in (1, 2, 3))
+# Dump lines written for these tests.
+LINES = [
+    (JAN, 1, "A\tB\tlink\t5"), (JAN, 2, "B\tC\tlink\t6"), (JAN, 3, "B\tC\tlink\tmany"),
+    (FEB, 1, "A\tC\tlink\t7"), (MAR, 1, "C\tD\tlink\t8"), (MAR, 2, "too short"),
+]
+
+
+def written(spark, rows, path):
+    spark.createDataFrame(rows, "file_name string, line_no long, line string").write.parquet(path)
+    return path
+
+
 def test_reloading_a_month_replaces_it(spark, tmp_path):
-    # Dump lines written for this test; the second load of 2024-01 changes one count.
-    first = [
-        ("clickstream-zhwiki-2024-01-000.tsv", 1, "A\tB\tlink\t5"),
-        ("clickstream-zhwiki-2024-01-000.tsv", 2, "B\tC\tlink\t6"),
-        ("clickstream-zhwiki-2024-02-000.tsv", 1, "A\tC\tlink\t7"),
-    ]
-    schema = "file_name string, line_no long, line string"
-    source = str(tmp_path / "lines.parquet")
-    spark.createDataFrame(first, schema).write.parquet(source)
     out, quarantine = str(tmp_path / "out"), str(tmp_path / "q")
-    jobs.prepare_clickstream(spark, source, out, quarantine)
-    again = [("clickstream-zhwiki-2024-01-000.tsv", 1, "A\tB\tlink\t50"),
-             ("clickstream-zhwiki-2024-01-000.tsv", 2, "B\tC\tlink\t6")]
-    source2 = str(tmp_path / "lines2.parquet")
-    spark.createDataFrame(again, schema).write.parquet(source2)
-    jobs.prepare_clickstream(spark, source2, out, quarantine, first=202401, last=202401)
-    rows = sorted((r["period"], r["prev_page"], r["clicks"]) for r in spark.read.parquet(out).collect())
-    assert rows == [(202401, "A", 50.0), (202401, "B", 6.0), (202402, "A", 7.0)]
+
+    def load(rows, name, **months):
+        jobs.prepare_clickstream(spark, written(spark, rows, str(tmp_path / name)), out, quarantine, **months)
+        stored = jobs.read_prepared(spark, out).orderBy("row_index").collect()
+        refused = spark.read.parquet(quarantine).collect()
+        return [(r.row_index, r.period, r.prev_page, r.clicks) for r in stored], {(r.period, r.reason) for r in refused}
+
+    bad_jan, bad_mar = (202401, "bad_count"), (202403, "too_few_fields")
+    assert load(LINES, "all.parquet") == (
+        [(0, 202401, "A", 5.0), (1, 202401, "B", 6.0), (2, 202402, "A", 7.0), (3, 202403, "C", 8.0)],
+        {bad_jan, bad_mar},
+    )
+    # February grows: the rows of later months move on.
+    more = [(FEB, 1, "A\tC\tlink\t70"), (FEB, 2, "A\tD\tlink\t1")]
+    assert load(more, "feb.parquet", first=202402, last=202402) == (
+        [(0, 202401, "A", 5.0), (1, 202401, "B", 6.0), (2, 202402, "A", 70.0), (3, 202402, "A", 1.0),
+         (4, 202403, "C", 8.0)],
+        {bad_jan, bad_mar},
+    )
+    # Nothing of January is left but a self-loop, and its refused line is mended.
+    assert load([(JAN, 1, "A\tA\tlink\t5")], "jan.parquet") == (
+        [(0, 202402, "A", 70.0), (1, 202402, "A", 1.0), (2, 202403, "C", 8.0)], {bad_mar}
+    )
+
+
+def test_ranking_jobs_keep_refused_lines(spark, tmp_path):
+    source = written(spark, LINES, str(tmp_path / "lines.parquet"))
+    for run in (jobs.run_pagerank_uniform_job, jobs.run_pagerank_weighted_job, jobs.run_in_weight_score_job):
+        out = str(tmp_path / run.__name__)
+        run(spark, source, f"{out}/result", quarantine_path=f"{out}/refused")
+        refused = spark.read.parquet(f"{out}/refused").collect()
+        assert {(r.line_no, r.reason) for r in refused} == {(3, "bad_count"), (2, "too_few_fields")}
+
+
+def test_strict_load_takes_whole_files_or_nothing(spark, tmp_path):
+    source, out = written(spark, LINES, str(tmp_path / "lines.parquet")), str(tmp_path / "out")
+    report = {r.file_name: tuple(r)[1:] for r in jobs.load_dumps_strict(spark, source, out).collect()}
+    assert report == {
+        JAN: (False, 0, 1, 3, "B\tC\tlink\tmany"), FEB: (True, 1, 0, None, None), MAR: (True, 1, 0, None, None)
+    }
+    stored = spark.read.parquet(out).collect()
+    assert {(r.lang, r.period, r.prev_page, r.curr_page) for r in stored} == {
+        ("zh", 202402, "A", "C"), ("zh", 202403, "C", "D")
+    }
+    with pytest.raises(ValueError, match="2024-01-000.tsv, line 3"):
+        jobs.load_dumps_strict(spark, source, str(tmp_path / "none"), stop_on_bad_count=True)
+    assert not os.path.exists(tmp_path / "none")

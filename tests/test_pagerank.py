@@ -107,3 +107,18 @@ def test_batch_plan_has_no_python(six):
     graph = pr.prepare_graph(six, pr.UNIFORM)
     plan = pr.one_round(graph, pr.start_ranks(graph, pr.UNIFORM), pr.UNIFORM)._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in plan and "ArrowEval" not in plan
+
+
+def test_mass_has_every_round(spark, tmp_path):
+    """On a graph without cycles, ranks run out after two rounds; the rows don't."""
+    from clickgraph.plans.ranking import rank_mass_by_round
+
+    schema = "prev_page string, curr_page string, link_type string, clicks double, period int, lang string"
+    rows = [("A", "B", "link", 1.0, 202401, "zh"), ("B", "C", "link", 1.0, 202401, "zh")]
+    for name, graph in (("chain", rows), ("none", [])):
+        spark.createDataFrame(graph, schema).write.parquet(f"{tmp_path}/{name}/click_records.parquet")
+        got = rank_mass_by_round(spark, f"{tmp_path}/{name}").collect()
+        assert {(r.variant, r.round_no) for r in got} == {(v, k) for v in ("uniform", "weighted", "textbook") for k in range(11)}
+        pages = {r.round_no: r.pages for r in got if r.variant == "uniform"}
+        assert [pages[k] for k in range(4)] == ([2, 2, 1, 0] if graph else [0, 0, 0, 0])
+    assert spark.catalog.listTables() == []

@@ -6,7 +6,7 @@ import datetime as dt
 
 from clickgraph.operators.views import views_to_clickstream
 from clickgraph.plans.jobs import prepared_rows
-from clickgraph.streaming import dumps, views
+from clickgraph.streaming import dumps, samples, views
 
 LINES = "file_name string, line_no long, line string"
 VIEWS = "view_id long, user_id long, ts timestamp, lang string, page string, referrer_kind string, received_at timestamp"
@@ -20,11 +20,11 @@ def test_redelivered_dump_file_adds_nothing(spark, tmp_path):
     feb = [("clickstream-zhwiki-2024-02-000.tsv", 1, "B\tC\tlink\t6"),
            ("clickstream-enwiki-2024-02-000.tsv", 1, "X\tY\tlink\t1")]
     landing = str(tmp_path / "in")
-    paths = {k: str(tmp_path / k) for k in ("out", "q", "ledger", "ck")}
+    paths = {k: str(tmp_path / k) for k in ("out", "q", "ck")}
 
     def run():
         dumps.start_click_lines_stream(
-            spark, landing, paths["out"], paths["q"], paths["ledger"], paths["ck"], max_files_per_trigger=1
+            spark, landing, paths["out"], paths["q"], paths["ck"], max_files_per_trigger=1
         ).awaitTermination()
 
     spark.createDataFrame(jan, LINES).coalesce(1).write.parquet(landing)
@@ -38,6 +38,33 @@ def test_redelivered_dump_file_adds_nothing(spark, tmp_path):
     assert [r["reason"] for r in spark.read.parquet(paths["q"]).collect()] == ["bad_count"]
 
 
+def test_dump_file_in_parts_keeps_all_its_lines(spark, tmp_path):
+    # Dump lines written for this test; each arrives by itself, the first one twice.
+    name = "clickstream-zhwiki-2024-01-000.tsv"
+    lines = [(name, 1, "A\tB\tlink\t5"), (name, 2, "B\tC\tlink\t6"), (name, 3, "C\tD\tlink\t7"), (name, 4, "bad")]
+    landing, out, quarantine, ck = (str(tmp_path / k) for k in ("in", "out", "q", "ck"))
+    for line in [*lines, lines[0], lines[3]]:
+        spark.createDataFrame([line], LINES).coalesce(1).write.mode("append").parquet(landing)
+        dumps.start_click_lines_stream(spark, landing, out, quarantine, ck).awaitTermination()
+    assert sorted(r.line_no for r in dumps.read_ingested(spark, out).collect()) == [1, 2, 3]
+    assert [r.line_no for r in spark.read.parquet(quarantine).collect()] == [4]
+
+
+def test_sample_two_days_late_is_kept(spark, tmp_path):
+    # Container samples written for this test; the second is two days older than the first.
+    schema = ("file_name string, time_s long, container string, cpu_perc string, mem_usage string, "
+              "mem_perc string, received_at timestamp")
+    now = dt.datetime(2024, 12, 5)
+    new, old = [("docker_stats_r.csv", t, "w", "5%", "1GiB / 2GiB", "50%", now) for t in (1733356800, 1733184000)]
+    landing, out, quarantine, ck = (str(tmp_path / k) for k in ("in", "out", "q", "ck"))
+    for row in (new, old, new):
+        spark.createDataFrame([row], schema).coalesce(1).write.mode("append").parquet(landing)
+        started = samples.start_container_stats_stream(spark, landing, out, quarantine, ck)
+        for query in started if isinstance(started, list) else [started]:
+            query.awaitTermination()
+    assert samples.read_container_stats(spark, out).count() == 2
+
+
 def test_late_view_gets_its_previous_view(spark, tmp_path):
     t = dt.datetime(2024, 10, 5, 12, 0, 0)
     first = [(1, 7, t, "zh", "A", "search", t), (3, 7, t + dt.timedelta(minutes=10), "zh", "C", "link", t)]
