@@ -24,8 +24,8 @@ Plan shape, chosen for very large graphs:
   with a reliable checkpoint, hash-partitioned by source.  Rounds never re-shuffle
   or re-aggregate the edges.
 * A source with more distinct targets than ``split_rows`` is split over several salt
-  buckets; its rank row is copied to each bucket (a small, size-checked broadcast
-  table lists these hot sources), so a hub page never lands in a single task.
+  buckets; its rank row is copied to each bucket (a small stored table lists these hot
+  sources; Spark broadcasts it if its bytes allow), so a hub page never lands in a single task.
 * Each round shuffles only rank rows (one per page and bucket) and the per-target
   partial sums; the sum is combined map-side before the shuffle.
 * Ranks are cut from the lineage with a reliable checkpoint every few rounds (every
@@ -58,8 +58,6 @@ ROUNDS = 10
 SPLIT_ROWS = 200_000
 # Rounds between reliable checkpoints of the ranks when the plan grows linearly.
 CUT_EVERY = 5
-# Largest hot-source table that is broadcast rather than joined by a shuffle.
-HOT_BROADCAST_ROWS = 1_000_000
 GRAPH_KEY = "_graph"
 
 
@@ -78,14 +76,13 @@ class LinkGraph:
     user_keys: list[str] = field(default_factory=list)
     pairs: DataFrame | None = None  # keys, src, dst, rows, w
     partitions: int = 0
-    group_rows: int = 0
     _sizes: tuple | None = None
 
     def with_sizes(self, df: DataFrame) -> DataFrame:
         """Add ``n_sources`` and ``n_pages`` of each row's graph.
 
         A single graph's sizes are literals; several graphs' sizes come from a join
-        with the size table, one row per graph, broadcast.
+        with the size table, one row per graph.
         """
         if not self.user_keys:
             if self._sizes is None:
@@ -96,11 +93,7 @@ class LinkGraph:
             return df.withColumn("n_sources", F.lit(n_sources).cast("bigint")).withColumn(
                 "n_pages", F.lit(n_pages).cast("bigint")
             )
-        table = F.broadcast(self.group_sizes) if self.group_rows <= HOT_BROADCAST_ROWS else self.group_sizes
-        return df.join(table, self.keys)
-
-    def broadcast_hot(self) -> DataFrame:
-        return F.broadcast(self.hot) if self.hot_rows <= HOT_BROADCAST_ROWS else self.hot
+        return df.join(self.group_sizes, self.keys)
 
 
 @dataclass
@@ -141,6 +134,8 @@ def prepare_graph(
 ) -> LinkGraph:
     """Precompute the shares of ``edges`` (columns: keys, src, dst, weight).
 
+    A column ``rows``, if there is one, tells how many edge rows a row stands for.
+
     The edge rows are read once: they are merged per (src, dst) and stored with a
     reliable checkpoint; every other table is derived from those pairs.
     """
@@ -150,8 +145,9 @@ def prepare_graph(
         keys = [GRAPH_KEY]
     else:
         keys = list(keys)
+    rows = F.sum("rows") if "rows" in edges.columns else F.count(F.lit(1))
     pairs = _checkpoint(
-        edges.groupBy(*keys, "src", "dst").agg(F.count(F.lit(1)).alias("rows"), F.sum("weight").alias("w"))
+        edges.groupBy(*keys, "src", "dst").agg(rows.alias("rows"), F.sum("weight").alias("w"))
     )
     # One row per source; small next to the edges, kept in memory (recomputed from
     # the checkpointed pairs if an executor is lost).
@@ -166,15 +162,14 @@ def prepare_graph(
     hot_rows = hot.count()
     graph = LinkGraph(keys, share, None, hot, hot_rows, sources, None, user_keys=user_keys)
     graph.pairs = pairs
-    hot_b = graph.broadcast_hot()
 
-    salted_pairs = pairs.join(hot_b, [*keys, "src"], "left").withColumn(
+    salted_pairs = pairs.join(hot, [*keys, "src"], "left").withColumn(
         "salt",
         F.when(F.col("n_salts").isNull(), F.lit(0)).otherwise(
             F.pmod(F.xxhash64("dst"), F.col("n_salts")).cast("int")
         ),
     )
-    salted_sources = _replicate_over_salts(sources, hot_b, keys, "src", hot_rows)
+    salted_sources = _replicate_over_salts(sources, hot, keys, "src", hot_rows)
     if share == WEIGHTED:
         share_col = F.coalesce(F.try_divide(F.col("w"), F.col("out_weight")), F.lit(0.0))
     else:
@@ -201,7 +196,7 @@ def prepare_graph(
     else:
         sizes = n_sources.withColumn("n_pages", F.lit(None).cast("bigint"))
     graph.group_sizes = sizes.persist()
-    graph.group_rows = graph.group_sizes.count()
+    graph.group_sizes.count()  # its size is then known where it is joined
     return graph
 
 
@@ -232,7 +227,7 @@ def _contributions(graph: LinkGraph, ranks: DataFrame) -> DataFrame:
     keys = graph.keys
     if graph.hot_rows:
         salted = _replicate_over_salts(
-            ranks.select(*keys, "page", "rank"), graph.broadcast_hot(), keys, "page", graph.hot_rows
+            ranks.select(*keys, "page", "rank"), graph.hot, keys, "page", graph.hot_rows
         ).withColumnRenamed("page", "src")
         join_cols = [*keys, "src", "salt"]
     else:

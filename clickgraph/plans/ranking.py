@@ -144,7 +144,11 @@ WHERE (g, page) IN (SELECT (g, src) FROM ge)"""
 
 def pagerank_month_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Uniform PageRank on the first 6, 9, 12, 15 and 18 months, all windows in one loop."""
-    e = periods.month_window_edges(edges(spark, data_dir, DEFAULT_LANG, "period")).drop("period")
+    # Merged per month first, so that windows copy pairs and not edge rows.
+    monthly = edges(spark, data_dir, DEFAULT_LANG, "period").groupBy("src", "dst", "period").agg(
+        F.count(F.lit(1)).alias("rows"), F.sum("weight").alias("weight")
+    )
+    e = periods.month_window_edges(monthly).drop("period")
     return source_ranks(e, "months")
 
 

@@ -7,6 +7,9 @@ if it is newer than that last sample; re-delivered copies and stragglers are dro
 Rates follow the disk sampler's rule (see ``rates_from_previous``): 0 for a device's
 first sample, difference × 512 divided by the nominal 3 s interval (truncating),
 null for both rates after a counter reset, null where a counter is missing.
+
+One device's samples of a micro-batch are held in memory together, so a backlog is read
+in micro-batches of a limited number of files.
 """
 
 from __future__ import annotations
@@ -26,45 +29,33 @@ OUTPUT_SCHEMA = "run_name string, disk string, time_s long, read_bps long, write
 STATE_SCHEMA = "last_time_s long, last_read long, last_write long"
 
 
-def _value(x):
-    return None if x is None or pd.isna(x) else int(x)
-
-
-def _rate(cur, prev, interval: int):
-    if cur is None or prev is None:
-        return None
-    return ((cur - prev) * SECTOR_BYTES) // interval
+COUNTERS = ["time_s", "read_sectors", "write_sectors"]
 
 
 def advance_counters(
     key: tuple, batches: Iterator[pd.DataFrame], state: GroupState, interval: int = NOMINAL_INTERVAL_S
 ) -> Iterator[pd.DataFrame]:
     """Consume one device's new samples in arrival order and emit their rates."""
-    run_name, disk = key
-    last = state.get if state.exists else None
-    rows = pd.concat(list(batches), ignore_index=True)
-    rows = rows.sort_values(["received_at", "time_s"], kind="stable")
-    out = []
-    for t, rd, wr in zip(rows["time_s"], rows["read_sectors"], rows["write_sectors"]):
-        t, rd, wr = int(t), _value(rd), _value(wr)
-        if last is not None and t <= last[0]:
-            continue
-        if last is None:
-            read_bps, write_bps = 0, 0
-        else:
-            fell = (rd is not None and last[1] is not None and rd < last[1]) or (
-                wr is not None and last[2] is not None and wr < last[2]
-            )
-            if fell:
-                read_bps, write_bps = None, None
-            else:
-                read_bps, write_bps = _rate(rd, last[1], interval), _rate(wr, last[2], interval)
-        out.append((run_name, disk, t, read_bps, write_bps))
-        last = (t, rd, wr)
-    if last is not None:
-        state.update(last)
-    frame = pd.DataFrame(out, columns=["run_name", "disk", "time_s", "read_bps", "write_bps"])
-    yield frame.astype({"time_s": "int64", "read_bps": "Int64", "write_bps": "Int64"})
+    rows = pd.concat(list(batches), ignore_index=True).sort_values(["received_at", "time_s"], kind="stable")
+    samples = rows[COUNTERS].astype("Int64")
+    known = state.exists
+    if known:  # the last accepted sample goes first
+        samples = pd.concat([pd.DataFrame([state.get], columns=COUNTERS).astype("Int64"), samples])
+    samples = samples.reset_index(drop=True)
+    newest = samples["time_s"].cummax().shift()
+    samples = samples[(samples["time_s"] > newest).fillna(True)]
+    state.update(tuple(None if pd.isna(v) else int(v) for v in samples.iloc[-1]))
+
+    sectors = samples[COUNTERS[1:]]
+    change = sectors - sectors.shift()
+    reset = (change < 0).fillna(False).any(axis=1)
+    rates = (change * SECTOR_BYTES // interval).mask(reset)
+    rates.iloc[0] = 0
+    out = pd.DataFrame({
+        "run_name": key[0], "disk": key[1], "time_s": samples["time_s"],
+        "read_bps": rates["read_sectors"], "write_bps": rates["write_sectors"],
+    })
+    yield out.iloc[1:] if known else out
 
 
 def disk_rate_stream(stream: DataFrame) -> DataFrame:
@@ -82,7 +73,7 @@ def start_disk_rate_stream(
     source_dir: str,
     output_dir: str,
     checkpoint_dir: str,
-    max_files_per_trigger: int | None = None,
+    max_files_per_trigger: int | None = 100,
     available_now: bool = True,
     interval: str = "3 seconds",
 ) -> StreamingQuery:
