@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickgraph.functions.text import fixed_decimals
+from clickgraph.operators.ranking import rank_order
 
 
 def rank_links_lines(ranked: DataFrame, digits: int = 4) -> DataFrame:
@@ -36,9 +37,9 @@ def quoted_title(col) -> F.Column:
 
 
 def sorted_rank_lines(ranks: DataFrame) -> DataFrame:
-    """``('page', rank)`` lines, sorted by rank descending then page."""
+    """``('page', rank)`` lines, in the order of ``ranking.sort_by_rank``."""
     line = F.concat(F.lit("("), quoted_title(F.col("page")), F.lit(", "), F.col("rank").cast("string"), F.lit(")"))
-    return ranks.orderBy(F.col("rank").desc(), F.col("page").asc()).select(line.alias("value"))
+    return ranks.orderBy(rank_order(F.col("rank")).desc(), F.col("page").asc()).select(line.alias("value"))
 
 
 def write_sorted_ranks(ranks: DataFrame, path: str) -> None:
