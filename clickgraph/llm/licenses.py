@@ -1,16 +1,17 @@
 """Find license notices in documents by how well known notices help to compress them.
 
-Lines that speak of licenses are candidates.  Each is compressed alone and with every known
-notice as a dictionary; the notice that saves most bytes is the likely one.  It is reported
-only if the wording confirms it: at most a few of its words may be missing, and those that
-are, and words in between that it doesn't have, are listed.
+Some words of each known notice identify the license and its version.  Where a document has
+them, in whatever lines, the words around are a block.  It is compressed alone and with the
+notice as a dictionary; of several notices for the same words, the one that saves most bytes
+is reported.  Its other words may differ: those that are missing, and words in between that
+it doesn't have, are listed.
 """
 
 from __future__ import annotations
 
 import difflib
 import re
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -18,28 +19,33 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickgraph.llm.units import Kept, slices
+from clickgraph.llm.units import slices
 
-#: Short notices as the licenses' publishers and common practice word them.
+#: Short notices as the licenses' publishers and common practice word them.  The words in brackets
+#: identify the license and version, or tell a notice from a mention; a text must have them all.
 NOTICES = {
-    "Apache-2.0": "Licensed under the Apache License, Version 2.0",
-    "BSD-3-Clause": "Redistribution and use in source and binary forms, with or without modification, are permitted",
-    "CC-BY-4.0": "Licensed under CC BY 4.0",
-    "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0",
-    "CC-BY-SA-4.0": "Licensed under CC BY-SA 4.0",
-    "GPL-2.0": "This work is licensed under the GNU General Public License, version 2",
-    "GPL-3.0": "This work is licensed under the GNU General Public License, version 3",
-    "MIT": "Released under the MIT License",
-    "MIT-text": "Permission is hereby granted, free of charge, to any person obtaining a copy of this software",
-    "MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",
+    "Apache-2.0": "Licensed [under] the [Apache License, Version 2.0]",
+    "BSD-3-Clause": "[Redistribution and use in source and binary forms, with or without modification, are permitted]",
+    "CC-BY-4.0": "Licensed [under] [CC BY 4.0]",
+    "CC-BY-NC-4.0": "Licensed [under] [CC BY-NC 4.0]",
+    "CC-BY-SA-4.0": "Licensed [under] [CC BY-SA 4.0]",
+    "GPL-2.0": "This work is licensed [under] the [GNU General Public License, version 2]",
+    "GPL-3.0": "This work is licensed [under] the [GNU General Public License, version 3]",
+    "MIT": "Released [under] the [MIT License]",
+    "MIT-text": "[Permission is hereby granted, free of charge, to any person obtaining a copy] of this software",
+    "MPL-2.0": "This Source Code Form is subject to the terms of the [Mozilla Public License, v. 2.0]",
 }
-CANDIDATE = r"(?i)licen[cs]e|copyright|permission is hereby|redistribution and use|\bCC BY"
 WORD = re.compile(r"\w+(?:[.-]\w+)*")
-#: One word in so many of a notice may be missing or another.
-WORDS_PER_DIFFERENCE = 8
+#: Comment marks that are words; all others part words as blanks do.
+MARK = re.compile(r"^[ \t]*(?:dnl|rem)\b", re.IGNORECASE | re.MULTILINE)
+#: Words like "under" may stand so many words before those of the license, with other licenses between.
+LEAD_IN = 16
+#: A block has one more word for so many of the notice, and two, on either side.
+WORDS_PER_ADDED = 8
 
 
 class Notice(NamedTuple):
+    line: int
     word: int
     license: str
     saved_bytes: int
@@ -47,47 +53,75 @@ class Notice(NamedTuple):
     added: list[str]
 
 
+class Wording:
+    """One wording of a license's notice."""
+
+    def __init__(self, license: str, text: str) -> None:
+        self.license, self.words = license, normal(text).split()
+        marked = [normal(part) for part in re.findall(r"\[(.*?)\]", text)] or [normal(text)]
+        self.name = max(marked, key=len)
+        at = marked.index(self.name)
+        self.before, self.behind = marked[:at], marked[at + 1:]
+        self.lead = normal(text).count(" ", 0, normal(text).index(self.name))
+        data = zstandard.ZstdCompressionDict(" ".join(self.words).encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
+        self.pack = zstandard.ZstdCompressor(level=3, dict_data=data).compress
+
+
+def normal(text: str) -> str:
+    """The lower-case words of a text with one blank before, between and behind them."""
+    return f" {' '.join(WORD.findall(text))} ".lower()
+
+
 class LicenseScanner:
-    """Compares lines with known notices."""
+    """Compares documents with known notices."""
 
-    def __init__(self, notices: Mapping[str, str]) -> None:
-        self.words = {name: WORD.findall(text.lower()) for name, text in notices.items()}
+    def __init__(self, notices: Mapping[str, str | Sequence[str]]) -> None:
+        self.wordings = [Wording(name, text) for name, texts in notices.items() for text in ([texts] if isinstance(texts, str) else texts)]
         self.alone = zstandard.ZstdCompressor(level=3).compress
-        self.packers = {
-            name: zstandard.ZstdCompressor(
-                level=3, dict_data=zstandard.ZstdCompressionDict(text.encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
-            ).compress
-            for name, text in notices.items()
-        }
-        self.reach = max(map(len, self.words.values()))
-        self.lines = Kept(self.scan)
-
-    def scan(self, line: str) -> list[Notice]:
-        """The notices in a line, one for each stretch of it that has one.
-
-        Stretches overlap by the longest notice, so each notice lies whole in one of them.
-        """
-        found, places = {}, [m.span() for m in WORD.finditer(line)]
-        for start in range(0, max(len(places) - self.reach, 1), self.reach):
-            stretch = places[start:start + 2 * self.reach]
-            best = self.best(line[stretch[0][0]:stretch[-1][1]]) if stretch else None
-            if best:
-                best = best._replace(word=start + best.word)
-                found.setdefault((best.word, best.license), best)
-        return list(found.values())
-
-    def best(self, text: str) -> Notice | None:
-        """The notice that saves most bytes among those whose wording is confirmed."""
-        data, words = text.encode(), WORD.findall(text.lower())
-        alone = len(self.alone(data))
-        saved = {name: alone - len(pack(data)) for name, pack in self.packers.items()}
-        for name in sorted(saved, key=lambda name: (-saved[name], name)):
-            if saved[name] <= 0:
-                return None
-            word, missing, added = differences(self.words[name], words)
-            if max(len(missing), len(added)) <= len(self.words[name]) // WORDS_PER_DIFFERENCE:
-                return Notice(word, name, saved[name], missing, added)
-        return None
+
+    def scan(self, text: str) -> list[Notice]:
+        """The notices in a text, in order: of those that share identifying words, the best."""
+        text = MARK.sub(lambda m: " " * len(m[0]), text)
+        joined = normal(text)
+        hits = [(at, wording) for wording in self.wordings for at in occurrences(joined, wording.name)]
+        if not hits:
+            return []
+        words, found = joined.split(" ")[1:-1], []
+        for at, wording in hits:
+            more = len(wording.words) // WORDS_PER_ADDED + 2
+            start = max(at - wording.lead - more, 0)
+            block = words[start:at - wording.lead + len(wording.words) + more]
+            data = f" {' '.join(block)} "
+            before, behind = (f" {' '.join(part)} " for part in (words[max(at - LEAD_IN, 0):at], words[at:start + len(block)]))
+            if not all(part in before for part in wording.before) or not all(part in behind for part in wording.behind):
+                continue
+            saved = len(self.alone(data.encode())) - len(wording.pack(data.encode()))
+            if saved > 0:
+                word, missing, added = differences(wording.words, block)
+                found.append((len(missing) + len(added) - saved, at, at + len(wording.name.split()), start + word, wording.license, saved, missing, added))
+        taken, kept = set(), []
+        # Listing a difference costs about a byte, so it counts against those saved.
+        for _, at, end, *notice in sorted(found):
+            if taken.isdisjoint(range(at, end)):
+                taken.update(range(at, end))
+                kept.append(notice)
+        starts, result, line, last, first = [m.start() for m in WORD.finditer(text)], [], 0, 0, 0
+        for word, *notice in sorted(kept):
+            ends = [i for i in range(last, word) if "\n" in text[starts[i]:starts[i + 1]]]
+            line += text.count("\n", starts[last] if last else 0, starts[word])
+            first = ends[-1] + 1 if ends else first
+            last = word
+            result.append(Notice(line, word - first, *notice))
+        return result
+
+
+def occurrences(joined: str, phrase: str) -> Iterator[int]:
+    """The words in front of each place where ``joined`` has the phrase."""
+    at, last, words = joined.find(phrase), 0, 0
+    while at >= 0:
+        words += joined.count(" ", last, at)
+        yield words
+        last, at = at, joined.find(phrase, at + 1)
 
 
 def differences(notice: list[str], words: list[str]) -> tuple[int, list[str], list[str]]:
@@ -104,26 +138,29 @@ def differences(notice: list[str], words: list[str]) -> tuple[int, list[str], li
     return blocks[0].b, missing + notice[at:], added
 
 
-def find_licenses(docs: DataFrame, notices: Mapping[str, str] = NOTICES, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """One row for each license notice: document id, ``line`` and its ``word`` (from 0), ``license``, ``saved_bytes``,
-    and the ``missing`` and ``added`` words against the known wording.
+def find_licenses(docs: DataFrame, notices: Mapping[str, str | Sequence[str]] = NOTICES, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """One row for each license notice: document id, ``line`` and its ``word`` (from 0) where it starts, ``license``,
+    ``saved_bytes``, and the ``missing`` and ``added`` words against the known wording.
 
+    ``notices`` has one or more wordings for each license; without words in brackets, all identify it.
     Null and empty texts have none.  Repeated rows are reported as often as they occur.
     """
     id_type = docs.schema[id_col].dataType.simpleString()
+    needed = {max(wording.name.split(), key=len) for wording in LicenseScanner(notices).wordings}
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         scanner = LicenseScanner(notices)
         for part in (part for batch in batches for part in slices(batch, "text")):
-            rows = [(i, notice) for i, text in enumerate(part.column("text").to_pylist()) for notice in scanner.lines[text]]
+            rows = [(i, notice) for i, text in enumerate(part.column("text").to_pylist()) for notice in scanner.scan(text)]
             at = pa.array([i for i, _ in rows], pa.int64())
             columns = [pa.array([n[k] for _, n in rows], t) for k, t in enumerate(
-                (pa.int64(), pa.string(), pa.int64(), pa.list_(pa.string()), pa.list_(pa.string())))]
-            yield pa.record_batch([part.column("id").take(at), part.column("line").take(at), *columns],
+                (pa.int32(), pa.int64(), pa.string(), pa.int64(), pa.list_(pa.string()), pa.list_(pa.string())))]
+            yield pa.record_batch([part.column("id").take(at), *columns],
                                   ["id", "line", "word", "license", "saved_bytes", "missing", "added"])
 
-    lines = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).filter(F.col("text").rlike(CANDIDATE)).select(
-        "id", F.posexplode(F.split("text", "\n")).alias("line", "text")).filter(F.col("text").rlike(CANDIDATE))
-    found = lines.mapInArrow(
+    # Every notice has one of these words.
+    candidates = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).filter(
+        F.col("text").rlike("(?iu)" + "|".join(map(re.escape, sorted(needed)))))
+    found = candidates.mapInArrow(
         scan, f"id {id_type}, line int, word long, license string, saved_bytes long, missing array<string>, added array<string>")
     return found.withColumnRenamed("id", id_col)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from clickgraph.llm.licenses import find_licenses
+from clickgraph.llm.licenses import NOTICES, LicenseScanner, find_licenses
 
 # Made-up documents around real notices.
 DOCS = {
@@ -24,3 +24,14 @@ def test_notices_and_differences(spark):
         (6, 0, "MIT", [], []), (7, 0, "CC-BY-NC-4.0", [], []), (7, 1, "CC-BY-4.0", [], []),
     ]
     assert find_licenses(docs.limit(0)).count() == 0
+
+
+def found(text: str) -> list[tuple]:
+    return [(n.line, n.word, n.license) for n in LicenseScanner(NOTICES).scan(text)]
+
+
+def test_notices_that_wrap():
+    # Made-up files with the usual headers.
+    assert found("/*\n * Permission is hereby granted, free of charge, to any person obtaining a copy\n * of this software") == [(1, 0, "MIT-text")]
+    assert found("x\n# Redistribution and use in source and binary forms, with or without\n# modification, are permitted") == [(1, 0, "BSD-3-Clause")]
+    assert found("dnl This Source Code Form is subject to the terms of the Mozilla Public\ndnl License, v. 2.0. If") == [(0, 0, "MPL-2.0")]
