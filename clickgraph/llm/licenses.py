@@ -21,19 +21,97 @@ from pyspark.sql import functions as F
 
 from clickgraph.llm.units import slices
 
-#: Short notices as the licenses' publishers and common practice word them.  The words in brackets
+MIT_GRANT = "[Permission is hereby granted, free of charge, to any person obtaining a copy] of this software"
+BSD_GRANT = "[Redistribution and use in source and binary forms, with or without modification, are permitted]"
+BSD_CONDITIONS = (
+    BSD_GRANT + " provided that the following conditions are met: 1. Redistributions of source code must retain the above "
+    "copyright notice, this list of conditions and the following disclaimer. 2. Redistributions in binary form must "
+    "reproduce the above copyright notice, this list of conditions and the following disclaimer in the documentation "
+    "and/or other materials provided with the distribution. "
+)
+BSD_DISCLAIMER = (
+    "This software is provided by the copyright holders and contributors \"as is\" and any express or implied warranties, "
+    "including, but not limited to, the implied warranties of merchantability and fitness for a particular purpose are "
+    "disclaimed. In no event shall the copyright holder or contributors be liable for any direct, indirect, incidental, "
+    "special, exemplary, or consequential damages (including, but not limited to, procurement of substitute goods or "
+    "services; loss of use, data, or profits; or business interruption) however caused and on any theory of liability, "
+    "whether in contract, strict liability, or tort (including negligence or otherwise) arising in any way out of the use "
+    "of this software, even if advised of the possibility of such damage."
+)
+GNU_HEADER = (
+    "This program is free software: you can redistribute it and/or modify it [under] the terms of the [GNU{} General Public "
+    "License] as published by the Free Software Foundation, either [version {}] of the License, or (at your option) any later version."
+)
+
+
+def gnu_notices(kind: str, short: str, version: str) -> tuple[str, ...]:
+    return (
+        f"This work is licensed [under] the [GNU{kind} General Public License, version {version}]",
+        f"Licensed [under] the [GNU{kind} General Public License v{version}]",
+        f"Licensed [under] the [GNU{kind} General Public License v{version}.0]",
+        f"Licensed [under] the [{short}v{version}]",
+        f"Licensed [under] the [{short} v{version}]",
+        f"Licensed [under] the [{short} version {version}]",
+        *(f"[SPDX-License-Identifier: {short}-{version}.0{end}]" for end in ("", "-only", "-or-later")),
+        GNU_HEADER.format(kind, version),
+    )
+
+
+def creative_commons(short: str, long: str) -> tuple[str, ...]:
+    return (
+        f"Licensed [under] [CC {short} 4.0]",
+        f"Licensed [under] [CC-{short}-4.0]",
+        f"This work is licensed [under] a [Creative Commons {long} 4.0] International License",
+    )
+
+
+#: Notices as the licenses' publishers and common practice word them.  The words in brackets
 #: identify the license and version, or tell a notice from a mention; a text must have them all.
 NOTICES = {
-    "Apache-2.0": "Licensed [under] the [Apache License, Version 2.0]",
-    "BSD-3-Clause": "[Redistribution and use in source and binary forms, with or without modification, are permitted]",
-    "CC-BY-4.0": "Licensed [under] [CC BY 4.0]",
-    "CC-BY-NC-4.0": "Licensed [under] [CC BY-NC 4.0]",
-    "CC-BY-SA-4.0": "Licensed [under] [CC BY-SA 4.0]",
-    "GPL-2.0": "This work is licensed [under] the [GNU General Public License, version 2]",
-    "GPL-3.0": "This work is licensed [under] the [GNU General Public License, version 3]",
-    "MIT": "Released [under] the [MIT License]",
-    "MIT-text": "[Permission is hereby granted, free of charge, to any person obtaining a copy] of this software",
-    "MPL-2.0": "This Source Code Form is subject to the terms of the [Mozilla Public License, v. 2.0]",
+    "Apache-2.0": (
+        "Licensed [under] the [Apache License, Version 2.0]",
+        "Licensed [under] the [Apache License 2.0]",
+        "Licensed [under] the [Apache 2.0 License]",
+        "[SPDX-License-Identifier: Apache-2.0]",
+        "Licensed [under] the [Apache License, Version 2.0] (the \"License\"); you may not use this file except in compliance with "
+        "the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0 Unless required by "
+        "applicable law or agreed to in writing, software distributed under the License is distributed on an \"AS IS\" BASIS, "
+        "WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied. See the License for the specific language "
+        "governing permissions and limitations under the License.",
+    ),
+    "BSD-2-Clause": (BSD_CONDITIONS + BSD_DISCLAIMER, "Licensed [under] the [BSD 2-Clause] License", "[SPDX-License-Identifier: BSD-2-Clause]"),
+    "BSD-3-Clause": (
+        BSD_GRANT,
+        BSD_CONDITIONS + "3. Neither the name of the copyright holder nor the names of its contributors may be used to "
+        "[endorse or promote products] derived from this software without specific prior written permission. " + BSD_DISCLAIMER,
+        "Licensed [under] the [BSD 3-Clause] License",
+        "[SPDX-License-Identifier: BSD-3-Clause]",
+    ),
+    "CC-BY-4.0": creative_commons("BY", "Attribution"),
+    "CC-BY-NC-4.0": creative_commons("BY-NC", "Attribution-NonCommercial"),
+    "CC-BY-SA-4.0": creative_commons("BY-SA", "Attribution-ShareAlike"),
+    "AGPL-3.0": gnu_notices(" Affero", "AGPL", "3"),
+    "GPL-2.0": gnu_notices("", "GPL", "2"),
+    "GPL-3.0": gnu_notices("", "GPL", "3"),
+    "LGPL-3.0": gnu_notices(" Lesser", "LGPL", "3"),
+    "MIT": ("Released [under] the [MIT License]", "Licensed [under] the [MIT License]", "Licensed [under MIT]", "[SPDX-License-Identifier: MIT]"),
+    "MIT-text": (
+        MIT_GRANT,
+        MIT_GRANT + " and associated documentation files (the \"Software\"), to deal in the Software without restriction, including "
+        "without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the "
+        "Software, and to permit persons to whom the Software is furnished to do so, subject to the following conditions: The "
+        "above copyright notice and this permission notice shall be included in all copies or substantial portions of the "
+        "Software. THE SOFTWARE IS PROVIDED \"AS IS\", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED "
+        "TO THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL THE "
+        "AUTHORS OR COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT "
+        "OR OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE.",
+    ),
+    "MPL-2.0": (
+        "This Source Code Form is subject to the terms of the [Mozilla Public License, v. 2.0]",
+        "Licensed [under] the [Mozilla Public License, Version 2.0]",
+        "Licensed [under] the [Mozilla Public License 2.0]",
+        "[SPDX-License-Identifier: MPL-2.0]",
+    ),
 }
 WORD = re.compile(r"\w+(?:[.-]\w+)*")
 #: Comment marks that are words; all others part words as blanks do.

@@ -35,3 +35,18 @@ def test_notices_that_wrap():
     assert found("/*\n * Permission is hereby granted, free of charge, to any person obtaining a copy\n * of this software") == [(1, 0, "MIT-text")]
     assert found("x\n# Redistribution and use in source and binary forms, with or without\n# modification, are permitted") == [(1, 0, "BSD-3-Clause")]
     assert found("dnl This Source Code Form is subject to the terms of the Mozilla Public\ndnl License, v. 2.0. If") == [(0, 0, "MPL-2.0")]
+
+
+def test_whole_texts_are_one_notice_without_differences():
+    for license, wordings in NOTICES.items():
+        for wording in wordings:
+            text = wording.replace("[", "").replace("]", "")
+            notices = LicenseScanner(NOTICES).scan("word word\n" + text.replace(", ", ",\n// "))
+            assert [(n.line, n.word, n.license, n.missing, n.added) for n in notices] == [(1, 0, license, [], [])], wording
+
+
+def test_common_wordings_and_two_licenses_in_a_line():
+    assert found("Licensed under the MIT License") == [(0, 0, "MIT")]
+    assert [x[2] for x in found("Licensed under the MIT License or the Apache License, Version 2.0.")] in (["MIT", "Apache-2.0"], ["Apache-2.0", "MIT"])
+    assert found("Licensed under the GNU General Public License, version 9") == found("a license for fishing") == []
+    assert found("The MIT License is short. Er kommt mit dem Rad.") == []
