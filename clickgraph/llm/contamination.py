@@ -23,7 +23,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickgraph.session import scratch_path
+from clickgraph.session import number_rows, scratch_path
 
 SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 WINDOW = 10
@@ -149,8 +149,8 @@ def contamination(
     ).withColumnRenamed("doc", id_col)
 
 
-def clean_documents(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_col: str = "text", **item_cols: str) -> DataFrame:
-    """The rows of ``docs`` without any passage of an item, with their columns."""
-    passages, _ = find_passages(docs, items, id_col, text_col, **item_cols)
-    hit = passages.select(F.col("doc").alias("__hit")).distinct()
-    return docs.join(hit, docs[id_col].eqNullSafe(hit["__hit"]), "left_anti")
+def clean_documents(docs: DataFrame, items: DataFrame, text_col: str = "text", **item_cols: str) -> DataFrame:
+    """The rows of ``docs`` without any passage of an item, with their columns, whatever ids they have."""
+    docs = number_rows(docs)
+    passages, _ = find_passages(docs, items, "__row", text_col, **item_cols)
+    return docs.join(passages.select(F.col("doc").alias("__row")).distinct(), "__row", "left_anti").drop("__row")

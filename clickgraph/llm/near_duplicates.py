@@ -30,7 +30,7 @@ from clickgraph.llm.components import connected_components
 from clickgraph.llm.shingles import digest, mix, shingle_sets
 from clickgraph.llm.signature_tree import linked_groups
 from clickgraph.llm.units import slices
-from clickgraph.session import scratch_path
+from clickgraph.session import number_rows, scratch_path
 
 BLOCK_SETS = 1024
 SLICE_BYTES = 1 << 20
@@ -222,7 +222,10 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 80, id_col: str = "doc
 
 
 def first_of_groups(docs: DataFrame, percent: int = 80, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The rows of ``docs``, with their columns, whose id is the smallest of their group."""
-    groups = near_duplicate_groups(docs, percent, id_col, text_col)
-    others = groups.filter(~F.col(id_col).eqNullSafe(F.col("component_id"))).select(F.col(id_col).alias("__copy")).distinct()
-    return docs.join(others, docs[id_col].eqNullSafe(others["__copy"]), "left_anti")
+    """One row of each group of ``docs``, with its columns: the one with the smallest id, or one
+    of those if several rows have it.  Rows without an id come last."""
+    docs = number_rows(docs)
+    key = F.struct(F.col(id_col).isNull().alias("none"), F.col(id_col).alias("id"), F.col("__row").alias("row"))
+    groups = near_duplicate_groups(docs.select(key.alias("key"), F.col(text_col).alias("text")), percent, "key", "text")
+    others = groups.filter("key.row != component_id.row").select(F.col("key.row").alias("__row"))
+    return docs.join(others, "__row", "left_anti").drop("__row")

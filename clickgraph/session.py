@@ -13,6 +13,7 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 CHECKPOINT_KEY = "spark.checkpoint.dir"
 
@@ -79,6 +80,14 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{checkpoint_root(spark).rstrip('/')}/{label}-{uuid.uuid4().hex}"
 
 
+def number_rows(docs: DataFrame) -> DataFrame:
+    """``docs`` with a unique number in ``__row``, stored so that every later read has the same."""
+    path = scratch_path(docs.sparkSession, "numbered")
+    numbered = docs.withColumn("__row", F.monotonically_increasing_id())
+    numbered.write.parquet(path)
+    return docs.sparkSession.read.schema(numbered.schema).parquet(path)
+
+
 def table_path(data_dir: str, name: str) -> str:
     """Where table ``name`` is stored: ``<data_dir>/<name>.parquet``."""
     return f"{data_dir.rstrip('/')}/{name}.parquet"

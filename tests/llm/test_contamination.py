@@ -69,6 +69,14 @@ def test_clean_documents_keep_their_rows(spark, tables):
     assert sorted(map(tuple, kept.collect()), key=repr) == sorted(want, key=repr)
 
 
+def test_clean_documents_go_by_row(spark):
+    # Made-up documents without ids, with repeated ids and repeated whole.
+    rows = [(None, "a b"), (None, "a leaked item"), (None, None), (1, "leaked item"), (1, "c"), (1, "c"), (2, "leaked item"), (2, "leaked item")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = module.clean_documents(docs, spark.createDataFrame([(1, "leaked item")], "item_id long, text string"))
+    assert sorted(map(tuple, kept.collect()), key=repr) == sorted([r for r in rows if "leaked" not in (r[1] or "")], key=repr)
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([(1, "a b")], "doc_id long, text string")
     none = spark.createDataFrame([], "item_id long, text string")

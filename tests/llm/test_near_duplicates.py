@@ -65,6 +65,15 @@ def test_repeated_rows_null_ids_and_no_rows(spark):
     assert module.near_duplicate_groups(docs.limit(0)).count() == 0
 
 
+def test_one_row_of_each_group_stays(spark):
+    # Made-up documents without ids, with repeated ids and repeated whole.
+    text, other = " ".join(map(str, range(20))), " ".join(map(str, range(50, 70)))
+    rows = [(None, text), (4, text), (4, text), (4, "alone"), (5, text), (5, "apart"), (None, "single"), (None, other), (None, other), (None, None)]
+    kept = module.first_of_groups(spark.createDataFrame(rows, "doc_id long, text string").repartition(3))
+    assert sorted(map(tuple, kept.collect()), key=repr) == sorted(
+        [(4, text), (4, "alone"), (5, "apart"), (None, "single"), (None, other), (None, None)], key=repr)
+
+
 def test_similar_sets_always_share_a_key():
     chance = np.random.default_rng(2)
     for size in [*range(1, 40)] * 20 + [100, 300, 1000] * 30:
