@@ -16,6 +16,7 @@ from clickgraph.llm import token_counts as counts
 from clickgraph.llm.fluency import score_documents, train_fluency
 from clickgraph.llm.licenses import find_licenses
 from clickgraph.llm.near_duplicates import near_duplicate_groups
+from clickgraph.llm.repeated_lines import drop_repeated_lines
 from clickgraph.session import read_table, scratch_path
 
 
@@ -96,3 +97,10 @@ def fluency_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every license notice in the documents, with its differences from the known wording."""
     return find_licenses(read_table(spark, data_dir, "documents"))
+
+
+def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many lines of each document an earlier one has, and a digest of the lines that stay."""
+    return drop_repeated_lines(read_table(spark, data_dir, "documents").select("doc_id", "text")).select(
+        "doc.doc_id", "n_lines", "n_dropped", F.sha2("kept", 256).alias("kept_sha256")
+    )
