@@ -17,6 +17,7 @@ from clickgraph.llm.fluency import score_documents, train_fluency
 from clickgraph.llm.licenses import find_licenses
 from clickgraph.llm.near_duplicates import near_duplicate_groups
 from clickgraph.llm.repeated_lines import drop_repeated_lines
+from clickgraph.llm.source_audit import audit_sources
 from clickgraph.session import read_table, scratch_path
 
 
@@ -104,3 +105,8 @@ def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return drop_repeated_lines(read_table(spark, data_dir, "documents").select("doc_id", "text")).select(
         "doc.doc_id", "n_lines", "n_dropped", F.sha2("kept", 256).alias("kept_sha256")
     )
+
+
+def source_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the sources of a language differ in wording, and the terms typical of each."""
+    return audit_sources(read_table(spark, data_dir, "documents"))
