@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from clickgraph.llm import contamination, packing, quality, token_files, warc
 from clickgraph.llm import token_counts as counts
+from clickgraph.llm.alignment import align_tokens
 from clickgraph.llm.fluency import score_documents, train_fluency
 from clickgraph.llm.licenses import find_licenses
 from clickgraph.llm.near_duplicates import near_duplicate_groups
@@ -110,3 +111,11 @@ def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far the sources of a language differ in wording, and the terms typical of each."""
     return audit_sources(read_table(spark, data_dir, "documents"))
+
+
+def aligned_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of a byte-level and a piece vocabulary meet in each document."""
+    docs = read_table(spark, data_dir, "documents")
+    found = align_tokens(docs, tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model"))
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    return found.withColumn("groups_sha256", digest).drop("groups")
