@@ -37,14 +37,13 @@ Plan shape, chosen for very large graphs:
 
 from __future__ import annotations
 
-import uuid
 from dataclasses import dataclass, field
 from typing import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickgraph.session import checkpoint_root, scratch_path
+from clickgraph.session import checkpoint_root, stored_buckets
 
 UNIFORM = "uniform"
 WEIGHTED = "weighted"
@@ -104,22 +103,6 @@ class RankResult:
     trace: list[DataFrame]  # per round: keys, round_no, pages, total_rank
 
 
-def _bucketed(df: DataFrame, cols: list[str], buckets: int, label: str) -> DataFrame:
-    """Write ``df`` as a table hash-bucketed by ``cols`` under the checkpoint folder and
-    read it back; joins on ``cols`` then keep its partitioning.
-
-    Only a catalog table can be bucketed.  Its entry goes as soon as the returned frame
-    knows files and buckets; the files stay in the checkpoint folder."""
-    spark = df.sparkSession
-    path = scratch_path(spark, label)
-    name = f"{label}_{uuid.uuid4().hex}"
-    (df.repartition(buckets, *cols).write.bucketBy(buckets, *cols)
-     .option("path", path).saveAsTable(name))
-    stored = spark.table(name)
-    spark.sql(f"DROP TABLE {name}")
-    return stored
-
-
 def _checkpoint(df: DataFrame) -> DataFrame:
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
@@ -182,7 +165,7 @@ def prepare_graph(
     partitions = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     graph.partitions = partitions
     join_cols = [*keys, "src", "salt"] if hot_rows else [*keys, "src"]
-    graph.shares = _bucketed(shares, join_cols, partitions, "pagerank_shares")
+    graph.shares = stored_buckets(shares, join_cols, partitions, "pagerank_shares")
     graph.sources = sources.select(*keys, "src", "out_degree", "out_weight")
 
     n_sources = sources.groupBy(*keys).agg(F.count(F.lit(1)).alias("n_sources"))
