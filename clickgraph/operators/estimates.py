@@ -4,14 +4,19 @@ PageRank by simulated random surfers.
 
 from __future__ import annotations
 
+import math
+from collections.abc import Iterator
+
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickgraph.operators.indexing import with_row_index
-from clickgraph.session import checkpoint_root
+from clickgraph.session import checkpoint_root, scratch_path, stored_buckets
 
 QUANTILES = (0.5, 0.9, 0.99, 0.999)
-# Largest number of surfers turned into rows by one task in a random-walk step.
+# Edge rows of one page that a task of a random-walk step takes at most.
 CHUNK = 100_000
 
 
@@ -30,76 +35,95 @@ def rank_quantiles(ranks: DataFrame, qs=QUANTILES, accuracy: int = 10_000) -> Da
     ).select(F.col("z.q").alias("q"), F.col("z.rank").alias("rank"))
 
 
+def keep_heaviest(table: pa.Table, keep: int) -> pa.Table:
+    """Sum the weights of equal pairs and keep at most ``keep`` of them.
+
+    What the heaviest pair beyond them weighs is taken from all (a weighted Misra-Gries
+    summary), so each weight is short by at most the total divided by ``keep`` + 1, however
+    many summaries are added up and cut again.
+    """
+    sums = table.group_by(["src", "dst"]).aggregate([("weight", "sum")]).rename_columns(["src", "dst", "weight"])
+    if len(sums) <= keep:
+        return sums
+    sums = sums.sort_by([("weight", "descending")])
+    least = sums.column("weight")[keep]
+    sums = sums.slice(0, keep)
+    sums = sums.set_column(2, "weight", pc.subtract(sums.column("weight"), least))
+    return sums.filter(pc.greater(sums.column("weight"), 0))
+
+
 def heavy_pairs(edges: DataFrame, share: float = 0.001) -> DataFrame:
     """Pairs carrying at least ``share`` of all clicks, with their exact clicks.
 
-    The pair totals come from a hash aggregation that is combined in every task
-    before the shuffle and spills to disk when a task's table outgrows its memory,
-    so memory stays bounded; the totals are exact, tighter than any error bound.
+    Each task keeps a summary of 4 / ``share`` pairs at most.  Their sum names fewer than
+    2 / ``share`` candidates, among them every heavy pair; only those are counted exactly.
+    Memory and shuffle don't grow with the number of different pairs.
     """
-    totals = edges.groupBy("src", "dst").agg(F.sum("weight").alias("clicks"))
-    total = edges.agg(F.sum("weight").alias("w")).first()["w"] or 0.0
-    return totals.where(F.col("clicks") >= F.lit(share * total)).select("src", "dst", "clicks")
+    keep = math.ceil(4 / share)
+
+    def summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = None
+        for batch in batches:
+            rows = pa.Table.from_batches([batch])
+            held = keep_heaviest(rows if held is None else pa.concat_tables([held, rows]), keep)
+        if held is not None:
+            yield from held.combine_chunks().to_batches()
+
+    rows = edges.select("src", "dst", F.col("weight").cast("double").alias("weight"))
+    least = share * (rows.agg(F.sum("weight")).first()[0] or 0.0)
+    summed = rows.mapInArrow(summarize, rows.schema).groupBy("src", "dst").agg(F.sum("weight").alias("estimate"))
+    candidates = summed.filter(F.col("estimate") >= least * 0.7).select("src", "dst")
+    counted = rows.join(F.broadcast(candidates), ["src", "dst"]).groupBy("src", "dst").agg(F.sum("weight").alias("clicks"))
+    return counted.filter(F.col("clicks") >= least)
 
 
 def random_walk_ranks(
-    edges: DataFrame,
-    walkers_per_page: int = 400,
-    damping: float = 0.85,
-    seed: int = 7,
-    tail: float = 1e-4,
-    cut_every: int = 1,
+    edges: DataFrame, walkers_per_page: int = 400, damping: float = 0.85, seed: int = 7
 ) -> DataFrame:
     """PageRank with redistributed dangling rank, estimated by simulated surfers.
 
-    ``walkers_per_page`` surfers start on every page.  At each step a surfer on a
-    page with out-links follows a uniformly chosen edge row with probability
-    ``damping`` and otherwise stops (a jump); on a page without out-links it always
-    stops.  Since jumps land uniformly, a page's rank is its share of all visits
-    (renewal argument), so ranks sum to 1.  The simulation ends when fewer than
-    ``tail`` of the surfers are still walking; their remaining visits are a
-    negligible share.
-
-    Surfers are kept as counts per page between steps.  A surfer picks an edge row
-    by drawing a position in a global numbering of the edge rows sorted by source,
-    which is a plain equi-join on a unique key, so a hub page's edges are never
-    gathered in one task.
+    ``walkers_per_page`` surfers start on every page.  At each step a surfer on a page with
+    out-links follows one of its edge rows with probability ``damping`` and otherwise stops
+    (a jump); on a page without out-links it always stops.  Since jumps land uniformly, a
+    page's rank is its share of all visits (renewal argument), so ranks sum to 1.  The
+    simulation ends when no surfer is left.
+
+    Surfers are counts, never rows.  The n that leave a page are spread over its d numbered
+    edge rows at even steps from one random point: each row gets n / d of them, rounded up or
+    down with the right chance.  A step is thus a join of page counts with the edges, which
+    lie in buckets by source; a page with very many edges is split over several.
     """
-    checkpoint_root(edges.sparkSession)
-    rows = edges.select("src", "dst")
-    numbered = with_row_index(rows, [F.col("src")], "edge_index").checkpoint(eager=True)
-    indexed = numbered.select("edge_index", "dst")
-    out = numbered.groupBy("src").agg(
-        F.min("edge_index").alias("first_edge"), F.count(F.lit(1)).alias("out_rows")
-    ).checkpoint(eager=True)
-    pages = rows.select(F.col("src").alias("page")).union(rows.select(F.col("dst").alias("page"))).distinct()
-    # One row per page: surfers standing there (n) and visits so far (v).
-    start = F.lit(walkers_per_page).cast("bigint")
-    table = pages.select("page", start.alias("n"), start.alias("v")).checkpoint(eager=True)
-    total_walkers = table.agg(F.sum("n")).first()[0] or 0
-    walking, step = total_walkers, 0
-    while walking > tail * total_walkers and step < 10_000:
+    spark = edges.sparkSession
+    checkpoint_root(spark)
+    rows = with_row_index(edges.select("src", "dst"), [F.col("src")], "edge").checkpoint(eager=True)
+    out = rows.groupBy(F.col("src").alias("page")).agg(F.min("edge").alias("first"), F.count(F.lit(1)).alias("d"))
+    ends = rows.select(F.explode(F.array("src", "dst")).alias("page")).distinct()
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    salts = F.floor(F.coalesce("d", F.lit(0)) / CHUNK).cast("int")
+    pages = stored_buckets(ends.join(out, "page", "left").withColumn("salts", salts), ["page"], buckets, "surfed_pages")
+    numbered = rows.join(out.withColumnRenamed("page", "src"), "src").select(
+        "src", (F.col("edge") - F.col("first")).alias("place"), "dst"
+    )
+    links = stored_buckets(numbered.withColumn("salt", F.floor(F.col("place") / CHUNK).cast("int")), ["src", "salt"], buckets, "surfed_links")
+    path, step = scratch_path(spark, "visits"), 0
+    here = pages.select("page", F.lit(walkers_per_page).cast("bigint").alias("n"))
+    while True:
+        here.write.parquet(f"{path}/step={step}")
+        here = spark.read.schema("page string, n bigint").parquet(f"{path}/step={step}")
+        if here.isEmpty():
+            break
         step += 1
-        at = table.where(F.col("n") > 0).join(out.withColumnRenamed("src", "page"), "page")
-        # A page holding many surfers is cut into chunks of at most CHUNK surfers,
-        # spread over tasks before each surfer becomes a row.
-        chunk = F.explode(F.sequence(F.lit(0), F.floor((F.col("n") - 1) / CHUNK).cast("bigint")))
-        chunks = at.select("page", "first_edge", "out_rows", "n", chunk.alias("_c")).select(
-            "page", "first_edge", "out_rows", "_c",
-            F.least(F.lit(CHUNK), F.col("n") - F.col("_c") * CHUNK).alias("_m"),
-        ).repartition("page", "_c")
-        one = chunks.select("first_edge", "out_rows", F.explode(F.sequence(F.lit(1), F.col("_m"))).alias("_w"))
-        moving = one.where(F.rand(seed * 1_000_003 + step) < F.lit(damping))
-        pick = (F.col("first_edge") + F.floor(F.rand(seed * 2_000_003 + step) * F.col("out_rows"))).cast("bigint")
-        landed = moving.select(pick.alias("edge_index")).join(indexed, "edge_index")
-        arrivals = landed.groupBy(F.col("dst").alias("page")).agg(F.count(F.lit(1)).alias("arrived"))
-        arrived = F.coalesce(F.col("arrived"), F.lit(0)).cast("bigint")
-        table = table.select("page", "v").join(arrivals, "page", "left").select(
-            "page", arrived.alias("n"), (F.col("v") + arrived).alias("v")
+        # A hash of page and step is the random number, so a task that runs again moves the same surfers.
+        chance = lambda kind: F.pmod(F.xxhash64("page", F.lit(seed), F.lit(step), F.lit(kind)), F.lit(1 << 30)) / (1 << 30)
+        leaving = pages.filter("d > 0").join(here, "page").select(
+            F.col("page").alias("src"), "d", F.floor(damping * F.col("n") + chance(0)).alias("n"), chance(1).alias("u"),
+            F.explode(F.sequence(F.lit(0), "salts")).alias("salt"),
+        )
+        before = lambda place: F.floor(F.col("u") + place * F.col("n") / F.col("d"))
+        sent = links.join(leaving.filter("n > 0"), ["src", "salt"]).select(
+            F.col("dst").alias("page"), (before(F.col("place") + 1) - before(F.col("place"))).alias("n")
         )
-        if step % cut_every == 0:
-            table = table.checkpoint(eager=True)
-            walking = table.agg(F.sum("n")).first()[0] or 0
-    table = table.checkpoint(eager=True)
-    grand = table.agg(F.sum("v")).first()[0]
-    return table.select("page", (F.col("v") / F.lit(float(grand))).alias("rank"))
+        here = sent.filter("n > 0").groupBy("page").agg(F.sum("n").alias("n"))
+    visits = spark.read.schema("page string, n bigint").parquet(path).groupBy("page").agg(F.sum("n").alias("v"))
+    total = visits.agg(F.sum("v")).first()[0]
+    return visits.select("page", (F.col("v") / F.lit(float(total or 1))).alias("rank"))

@@ -43,7 +43,7 @@ from typing import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickgraph.session import checkpoint_root, stored_buckets
+from clickgraph.session import checkpoint_root, scratch_path, stored_buckets
 
 UNIFORM = "uniform"
 WEIGHTED = "weighted"
@@ -173,7 +173,10 @@ def prepare_graph(
         stacked = pairs.select(*keys, F.col("src").alias("page"), F.lit(True).alias("o")).union(
             pairs.select(*keys, F.col("dst").alias("page"), F.lit(False).alias("o"))
         )
-        graph.vertices = _checkpoint(stacked.groupBy(*keys, "page").agg(F.max("o").alias("has_out")))
+        # Stored like the sums that pages receive, so a round doesn't move the pages.
+        graph.vertices = stored_buckets(
+            stacked.groupBy(*keys, "page").agg(F.max("o").alias("has_out")), [*keys, "page"], partitions, "pagerank_pages"
+        )
         n_pages = graph.vertices.groupBy(*keys).agg(F.count(F.lit(1)).alias("n_pages"))
         sizes = n_sources.join(n_pages, keys, "full")
     else:
@@ -229,13 +232,9 @@ def received_totals(graph: LinkGraph, ranks: DataFrame) -> DataFrame:
 
 def _received_with_vertices(graph: LinkGraph, ranks: DataFrame) -> DataFrame:
     """``keys, page, received, has_out`` for every page of the graph (0 received if none)."""
-    keys = graph.keys
-    contributions = _contributions(graph, ranks).select(
-        *keys, "page", "c", F.lit(None).cast("boolean").alias("has_out")
-    )
-    zeros = graph.vertices.select(*keys, "page", F.lit(0.0).alias("c"), "has_out")
-    return contributions.unionByName(zeros).groupBy(*keys, "page").agg(
-        F.sum("c").alias("received"), F.max("has_out").alias("has_out")
+    keys = [*graph.keys, "page"]
+    return graph.vertices.join(received_totals(graph, ranks), keys, "left").select(
+        *keys, F.coalesce("received", F.lit(0.0)).alias("received"), "has_out"
     )
 
 
@@ -264,8 +263,7 @@ def one_round(
         )
     if variant != TEXTBOOK:
         raise ValueError(f"unknown PageRank variant {variant!r}")
-    # Every page keeps a row: the vertices enter the same per-page sum as zero
-    # contributions, so no join with the vertex table is needed.
+    # Every page keeps a row.
     base = graph.with_sizes(_received_with_vertices(graph, ranks))
     rank = (1.0 - d) / F.col("n_pages") + d * F.col("received")
     if dangling == REDISTRIBUTE:
@@ -277,6 +275,44 @@ def one_round(
     return base.select(*keys, "page", rank.alias("rank"), "has_out")
 
 
+def next_changes(graph: LinkGraph, changes: DataFrame, damping: float, dangling: str) -> DataFrame:
+    """How much the next textbook round changes each rank, given the last round's changes.
+
+    Rounds are linear, so a change is sent on like a rank, only without a teleport term.
+    Without redistribution, pages that nothing reaches have no row and send nothing.
+    """
+    if dangling == DROP:
+        received = received_totals(graph, changes)
+        return received.select(*graph.keys, "page", (damping * F.col("received")).alias("rank")).filter("rank != 0")
+    lost = changes.where(~F.col("has_out")).groupBy(*graph.keys).agg(F.sum("rank").alias("lost"))
+    every = graph.with_sizes(_received_with_vertices(graph, changes)).join(F.broadcast(lost), graph.keys, "left")  # one row per graph
+    spread = F.coalesce("lost", F.lit(0.0)) / F.col("n_pages")
+    return every.select(*graph.keys, "page", (damping * (F.col("received") + spread)).alias("rank"), "has_out")
+
+
+def converge(
+    graph: LinkGraph, tol: float, rounds: int = 100, damping: float = DAMPING, dangling: str = DROP
+) -> RankResult:
+    """Textbook rounds until the summed absolute change is below ``tol``, or ``rounds`` of them.
+
+    Only changes go from round to round; the ranks are summed once at the end.
+    """
+    spark, path = graph.vertices.sparkSession, scratch_path(graph.vertices.sparkSession, "rank-changes")
+    keys, start = graph.keys, 1.0 / F.col("n_pages")
+    first = graph.with_sizes(one_round(graph, start_ranks(graph, TEXTBOOK), TEXTBOOK, damping, dangling))
+    changes, done, converged = first.select(*keys, "page", (F.col("rank") - start).alias("rank"), "has_out"), 0, False
+    while done < rounds and not converged:
+        done += 1
+        changes.write.parquet(f"{path}/round={done}")
+        changes = spark.read.schema(changes.schema).parquet(f"{path}/round={done}")
+        # Without rows nothing changes any more.
+        converged = (changes.agg(F.sum(F.abs("rank"))).first()[0] or 0.0) < tol
+        changes = next_changes(graph, changes, damping, dangling)
+    total = spark.read.schema(first.select(*keys, "page", "rank").schema).parquet(path).groupBy(*keys, "page").agg(F.sum("rank").alias("change"))
+    ranks = graph.with_sizes(total).select(*graph.user_keys, "page", (start + F.col("change")).alias("rank"))
+    return RankResult(ranks, done, converged, [])
+
+
 def _mass(ranks: DataFrame, keys: list[str], round_no: int) -> DataFrame:
     return ranks.groupBy(*keys).agg(
         F.lit(round_no).alias("round_no"),
@@ -300,43 +336,32 @@ def run_pagerank(
 ) -> RankResult:
     """Run up to ``rounds`` rounds of ``variant`` on a prepared graph.
 
-    With ``tol`` set, stop after the first round whose summed absolute change (over
-    all pages of the graph) is below ``tol``.  ``start`` and ``first_round`` resume
+    With ``tol`` set, ``converge`` runs textbook rounds from the start ranks.  ``start`` and ``first_round`` resume
     from saved ranks; ``store_round(k, ranks)`` persists round k and returns the
     stored copy.  By default ranks are cut from the lineage with a reliable checkpoint
     every ``cut_every`` rounds and after the last one; rounds that read the previous
-    ranks twice (redistribution, convergence tests) are cut every round so that the
+    ranks twice (redistribution) are cut every round so that the
     plan never doubles; with ``trace`` every round is cut, since each round's totals
     are read again.
     """
+    if tol is not None:
+        return converge(graph, tol, rounds, damping, dangling)
     keys = graph.keys
     ranks = start if start is not None else start_ranks(graph, variant)
     history = [_mass(ranks, keys, first_round - 1)] if trace and start is None else []
-    converged = None if tol is None else False
     done = first_round - 1
     for k in range(first_round, rounds + 1):
         new = one_round(graph, ranks, variant, damping, dangling)
         if store_round is not None:
             new = store_round(k, new)
-        elif k % cut_every == 0 or k == rounds or dangling == REDISTRIBUTE or tol is not None or trace:
+        elif k % cut_every == 0 or k == rounds or dangling == REDISTRIBUTE or trace:
             new = _checkpoint(new)
         done = k
         if trace:
             history.append(_mass(new, keys, k))
-        if tol is not None:
-            change = (
-                new.alias("n").join(ranks.alias("o"), [*keys, "page"])
-                .agg(F.sum(F.abs(F.col("n.rank") - F.col("o.rank"))).alias("delta"))
-                .first()["delta"]
-            )
-            ranks = new
-            if change is not None and change < tol:
-                converged = True
-                break
-        else:
-            ranks = new
+        ranks = new
     out_cols = [*graph.user_keys, "page", "rank"]
-    return RankResult(ranks.select(*out_cols), done, converged, history)
+    return RankResult(ranks.select(*out_cols), done, None, history)
 
 
 def rank_graph(

@@ -100,12 +100,14 @@ def broadcast_teleport(spark: SparkSession, data_dir: str) -> DataFrame:
 
     S is one number per graph, so it is carried as a literal; no join is needed.
     """
-    e = edges(spark, data_dir)
-    sources = e.select("src").distinct().count()
-    return (
-        e.select(F.col("src").alias("page")).distinct()
-        .select("page", F.lit(1.0).alias("rank"), F.lit((1 - pagerank.DAMPING) / sources).alias("teleport"))
-    )
+    return teleport_terms(edges(spark, data_dir))
+
+
+def teleport_terms(link_edges: DataFrame) -> DataFrame:
+    """``page, rank, teleport`` for every source; a graph without edges has none."""
+    pages = link_edges.select(F.col("src").alias("page")).distinct()
+    term = F.try_divide(F.lit(1 - pagerank.DAMPING), F.lit(pages.count()))
+    return pages.select("page", F.lit(1.0).alias("rank"), term.alias("teleport"))
 
 
 def join_ranks_links(spark: SparkSession, data_dir: str) -> DataFrame:

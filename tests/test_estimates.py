@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import random
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -34,9 +35,20 @@ def test_heavy_pairs_are_exact(spark):
     rows = [("a", "b", 500.0), ("a", "b", 500.0), ("c", "d", 0.5)] + [(f"x{i}", "y", 1.0) for i in range(1000)]
     df = spark.createDataFrame(rows, "src string, dst string, weight double")
     got = {(r["src"], r["dst"]): r["clicks"] for r in estimates.heavy_pairs(df, 0.001).collect()}
-    total = sum(w for _, _, w in rows)
-    assert got == {("a", "b"): 1000.0} or all(v >= 0.001 * total for v in got.values())
-    assert got[("a", "b")] == 1000.0 and ("c", "d") not in got
+    assert got == {("a", "b"): 1000.0}
+
+
+def test_heavy_pairs_among_many_light_ones(spark):
+    """More pairs than a summary keeps, in every task."""
+    rng = random.Random(2)
+    heavy = {(f"h{i}", "t"): 300.0 + i for i in range(5)}
+    rows = [(a, b, 1.0) for (a, b), n in heavy.items() for _ in range(int(n))] + [(f"x{i}", "y", 1.0) for i in range(20_000)]
+    rng.shuffle(rows)
+    df = spark.createDataFrame(rows, "src string, dst string, weight double").repartition(6)
+    got = {(r["src"], r["dst"]): r["clicks"] for r in estimates.heavy_pairs(df, 0.01).collect()}
+    assert got == {k: v for k, v in heavy.items() if v >= 0.01 * len(rows)}
+    kept = estimates.keep_heaviest(pa.table({"src": ["a", "b", "c"], "dst": ["x"] * 3, "weight": [5.0, 3.0, 2.0]}), 2)
+    assert kept.to_pylist() == [{"src": "a", "dst": "x", "weight": 3.0}, {"src": "b", "dst": "x", "weight": 1.0}]
 
 
 def test_random_surfers_match_redistributed_ranks(spark):

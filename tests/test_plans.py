@@ -22,18 +22,11 @@ def test_wiki_and_validity_filters_reach_the_scan(spark, sf001):
     assert "period" not in re.search(r"ReadSchema: struct<([^>]*)>", scan).group(1)
 
 
-@pytest.mark.parametrize("split_rows", [pr.SPLIT_ROWS, 5])
-def test_rounds_do_not_shuffle_the_shares(spark, sf001, split_rows):
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    try:
-        g = pr.prepare_graph(edges(spark, sf001), pr.UNIFORM, split_rows=split_rows)
-        plan = executed(pr.one_round(g, pr.start_ranks(g, pr.UNIFORM), pr.UNIFORM))
-    finally:
-        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+def assert_joined_in_place(plan: str, table: str) -> None:
+    """No exchange between the scan of a table and the join above it."""
     lines = plan.split("\n")
-    scan = next(i for i, line in enumerate(lines) if "pagerank_shares" in line and "FileScan" in line)
+    scan = next(i for i, line in enumerate(lines) if table in line and "FileScan" in line)
     depth = len(lines[scan]) - len(lines[scan].lstrip(" :+-"))
-    # Walk up from the shares scan to the join: no exchange in between.
     for line in reversed(lines[:scan]):
         indent = len(line) - len(line.lstrip(" :+-"))
         if indent < depth:
@@ -43,6 +36,25 @@ def test_rounds_do_not_shuffle_the_shares(spark, sf001, split_rows):
             depth = indent
 
 
+@pytest.fixture
+def no_broadcasts(spark):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    yield
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+@pytest.mark.parametrize("split_rows", [pr.SPLIT_ROWS, 5])
+def test_rounds_do_not_shuffle_the_shares(spark, sf001, no_broadcasts, split_rows):
+    g = pr.prepare_graph(edges(spark, sf001), pr.UNIFORM, split_rows=split_rows)
+    assert_joined_in_place(executed(pr.one_round(g, pr.start_ranks(g, pr.UNIFORM), pr.UNIFORM)), "pagerank_shares")
+
+
+def test_textbook_rounds_do_not_shuffle_the_pages(spark, sf001, no_broadcasts):
+    g = pr.prepare_graph(edges(spark, sf001), pr.UNIFORM, with_vertices=True)
+    plan = executed(pr.one_round(g, pr.start_ranks(g, pr.TEXTBOOK).checkpoint(), pr.TEXTBOOK))
+    assert_joined_in_place(plan, "pagerank_pages")
+
+
 def test_plan_size_is_bounded_by_the_cuts(spark, sf001):
     g = pr.prepare_graph(edges(spark, sf001), pr.UNIFORM)
     ranks = pr.run_pagerank(g, pr.UNIFORM, rounds=20).ranks

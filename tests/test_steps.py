@@ -102,3 +102,7 @@ def test_links_between_communities(spark):
         [("a", "b", 5.0), ("b", "c", 3.0), ("b", "c", 3.0), ("c", "a", 2.0)], "src string, dst string, weight double")
     membership = spark.createDataFrame([("a", "a"), ("b", "a"), ("c", "c")], "page string, community string")
     assert rows_of(links_between(edges, membership)) == [("a", "a", 5.0, 1), ("a", "c", 6.0, 1), ("c", "a", 2.0, 1)]
+
+
+def test_no_teleport_terms_without_edges(spark):
+    assert steps.teleport_terms(spark.createDataFrame([], "src string, dst string, weight double")).count() == 0
