@@ -115,7 +115,7 @@ def find_passages(
 
 def covered_words(passages: Column) -> Column:
     """Words inside any of the (start, length) passages."""
-    step = lambda s, p: F.struct(
+    step = lambda s, p: F.struct(
         F.greatest(s["end"], p["start"] + p["length"]).alias("end"),
         (s["words"] + F.greatest(F.lit(0), p["start"] + p["length"] - F.greatest(s["end"], p["start"]))).alias("words"),
     )

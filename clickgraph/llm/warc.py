@@ -153,7 +153,7 @@ def read_records(file) -> Iterator[tuple]:
         fields = dict(line.split(": ", 1) for line in lines[1:])
         http = source.head()
         size = int(dict(line.split(": ", 1) for line in http[1:])["Content-Length"])
-        name = lambda field: fields[field][len("<urn:record:"):-1] if field in fields else None
+        name = lambda field: fields[field][len("<urn:record:"):-1] if field in fields else None
         kind, stated = fields["WARC-Type"], fields["WARC-Payload-Digest"].removeprefix("sha1:")
         if kind == "revisit":
             yield name("WARC-Record-ID"), 0, b"", stated, size, True, kind, name("WARC-Refers-To")

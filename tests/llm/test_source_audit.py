@@ -31,7 +31,7 @@ def plain(rows: list[tuple], min_docs: int = 10) -> set[tuple]:
             return {t: 1 + 10**9 * (n[t] + 2) // (n.total() + 2 * len(kept)) for t in kept}
 
         p, q = {s: shares(n) for s, n in counts.items()}, shares(sum(counts.values(), Counter()))
-        f = lambda a, b: (a - b) ** 2 // (a + b)
+        f = lambda a, b: (a - b) ** 2 // (a + b)
         for s in counts:
             pairs = [(-sum(f(p[s][t], p[o][t]) for t in kept), o.encode(), "pair") for o in counts if o != s]
             terms = [(-f(p[s][t], q[t]), t.encode(), "term") for t in kept if counts[s][t] and p[s][t] > q[t]]
