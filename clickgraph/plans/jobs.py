@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from clickgraph.functions.text import dump_lang, strip_spaces
+from clickgraph.functions.text import dump_lang, dump_period, strip_spaces
 from clickgraph.operators import cleaning, pagerank, ranking
 from clickgraph.operators.indexing import with_row_index
 from clickgraph.plans.clickstream import DEFAULT_LANG, edges
@@ -155,8 +155,9 @@ def load_dumps_strict(
     """Load whole dump files or nothing of them; returns what became of each file.
 
     A file with an unreadable click count fails: nothing of it is stored, and its first
-    such line is reported.  Accepted records of the other files are written by wiki and
-    month, in place of what those months held.  With ``stop_on_bad_count`` the first such
+    such line is reported.  Accepted records of the other files are written by wiki, month
+    and file, in place of what was stored of these files; other files of their months stay,
+    so a month can be loaded piece by piece.  With ``stop_on_bad_count`` the first failed
     file ends the job with a ``ValueError`` before anything is stored.
     """
     staged = scratch_path(spark, "dump-lines")
@@ -174,8 +175,18 @@ def load_dumps_strict(
         raise ValueError(f"{found['file_name']}, line {line_no}: unreadable click count in {line!r}")
     records = dumps.accepted_records(classified).join(failed.select("file_name"), "file_name", "left_anti")
     (records.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("lang", "period").parquet(output_path))
+     .partitionBy("lang", "period", "file_name").parquet(output_path))
     loaded = F.col("bad_counts") == 0
+    # A loaded file without records replaces what was stored of it, too.
+    place = ["lang", "period", "file_name"]
+    named = files.where(loaded & (F.col("accepted") == 0)).select(
+        dump_lang(F.col("file_name")).alias("lang"), dump_period(F.col("file_name")).alias("period"), "file_name"
+    )
+    stored = spark.read.schema(records.schema).parquet(output_path).select(*place).distinct()
+    for lang, period, name in named.join(stored, place).collect():
+        records.where(F.lit(False)).drop(*place).write.mode("overwrite").parquet(
+            f"{output_path}/lang={lang}/period={period}/file_name={name}"
+        )
     return files.select(
         "file_name",
         loaded.alias("loaded"),
@@ -205,7 +216,13 @@ def job_edges(
     spark: SparkSession, input_path: str, lang: str = DEFAULT_LANG, quarantine_path: str | None = None
 ) -> DataFrame:
     """Edge rows of one wiki's dump lines; refused lines go to ``quarantine_path``, if given."""
-    rows, refused = prepared_rows(dumps.read_dump_lines(spark, input_path), lang)
+    classified = classify_wiki(dumps.read_dump_lines(spark, input_path), lang)
+    if quarantine_path:
+        # Both outputs read the parsed lines, so these are written once.
+        staged = scratch_path(spark, "dump-lines")
+        classified.write.parquet(staged)
+        classified = spark.read.parquet(staged)
+    rows, refused = split_outcomes(classified)
     if quarantine_path:
         refused.write.mode("overwrite").partitionBy("period").parquet(quarantine_path)
     return cleaning.to_edges(rows)

@@ -1,8 +1,7 @@
 """Streaming ingestion of container samples and per-minute CPU windows.
 
 Samples land as Parquet files in a source folder (the sampler's rows, in arrival
-order).  Both jobs are Structured Streaming queries with file sinks, so each output
-row is committed exactly once and a restarted query continues from its checkpoint.
+order).  A restarted job continues from its checkpoint, and each output row is stored once.
 """
 
 from __future__ import annotations
@@ -24,19 +23,27 @@ def read_sample_stream(spark: SparkSession, source_dir: str, max_files_per_trigg
     return reader.parquet(source_dir)
 
 
-def _distinct_samples(stream: DataFrame, lateness: str | None) -> DataFrame:
-    """Typed samples with re-delivered copies removed.
+def _trigger(writer, available_now: bool, interval: str):
+    return writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
 
-    Every sample seen is remembered, so that none is lost however late it comes.  With
-    ``lateness`` only those of that time behind the newest one are, and later ones are dropped.
-    """
-    timed = stream.withColumn("ts", F.timestamp_seconds(F.col("time_s")))
-    once = (timed.withWatermark("ts", lateness) if lateness else timed).dropDuplicates([*CONTAINER_FIELDS, "ts"])
-    return parse_container_samples(once, distinct=False)
 
+def add_new_samples(rows: DataFrame, path: str) -> None:
+    """Append the samples in ``rows`` that the table at ``path`` lacks.
 
-def _trigger(writer, available_now: bool, interval: str):
-    return writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
+    Only the stored samples of the same files and days are read for that.  A batch that
+    runs again after a stop finds what it stored and adds only the rest.
+    """
+    rows = rows.withColumn("day", F.to_date(F.timestamp_seconds("time_s"))).persist()
+    try:
+        new = rows.select("file_name", "day").distinct().collect()
+        files, days = ({row[i] for row in new} for i in (0, 1))
+        stored = rows.sparkSession.read.schema(rows.schema).parquet(path)
+        near = stored.where(F.col("file_name").isin(*files) & F.col("day").isin(*days))
+        sample = F.struct(*CONTAINER_FIELDS)
+        known = near.select(sample.alias("known"))
+        rows.join(known, sample == F.col("known"), "left_anti").write.mode("append").partitionBy("file_name", "day").parquet(path)
+    finally:
+        rows.unpersist()
 
 
 def start_container_stats_stream(
@@ -46,36 +53,34 @@ def start_container_stats_stream(
     quarantine_dir: str,
     checkpoint_dir: str,
     containers: list[str] | None = None,
-    lateness: str | None = None,
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
     interval: str = "3 seconds",
-) -> list[StreamingQuery]:
-    """Append typed samples of the chosen containers to ``output_dir`` (partitioned by
-    run) and unreadable samples to ``quarantine_dir``; returns the two queries."""
-    parsed = _distinct_samples(read_sample_stream(spark, source_dir, max_files_per_trigger), lateness)
-    accepted = parsed.where(F.col("readable")).select(*STATS_COLUMNS)
-    if containers:
-        accepted = accepted.where(F.col("container").isin(*containers))
-    refused = parsed.where(~F.col("readable")).select(*CONTAINER_FIELDS)
-    q1 = _trigger(
-        accepted.writeStream.format("parquet").outputMode("append").partitionBy("run")
-        .option("checkpointLocation", f"{checkpoint_dir}/accepted"),
-        available_now,
-        interval,
-    ).start(output_dir)
-    q2 = _trigger(
-        refused.writeStream.format("parquet").outputMode("append")
-        .option("checkpointLocation", f"{checkpoint_dir}/refused"),
-        available_now,
-        interval,
-    ).start(quarantine_dir)
-    return [q1, q2]
+) -> StreamingQuery:
+    """Append typed samples of the chosen containers to ``output_dir`` and unreadable samples
+    to ``quarantine_dir``, each distinct one once and however late it comes.
+
+    The stored tables themselves tell which samples are copies, so the stream keeps no state.
+    """
+    def store(batch: DataFrame, _: int) -> None:
+        parsed = parse_container_samples(batch)
+        wanted = F.col("container").isin(*containers) if containers else F.lit(True)
+        add_new_samples(parsed.where(F.col("readable") & wanted).drop("readable"), output_dir)
+        add_new_samples(parsed.where(~F.col("readable")).drop("readable"), quarantine_dir)
+
+    day = F.lit(None).cast("date").alias("day")
+    empty = parse_container_samples(spark.createDataFrame([], CONTAINER_SAMPLES_SCHEMA)).drop("readable").select("*", day)
+    for path in (output_dir, quarantine_dir):
+        empty.write.mode("ignore").partitionBy("file_name", "day").parquet(path)
+    stream = read_sample_stream(spark, source_dir, max_files_per_trigger)
+    writer = stream.writeStream.foreachBatch(store).option("checkpointLocation", checkpoint_dir)
+    return _trigger(writer, available_now, interval).start()
 
 
 def read_container_stats(spark: SparkSession, output_dir: str) -> DataFrame:
-    """The committed rows of a container stats stream's output table."""
-    return spark.read.parquet(output_dir).select(*STATS_COLUMNS)
+    """The typed samples in a container stats stream's output table."""
+    empty = parse_container_samples(spark.createDataFrame([], CONTAINER_SAMPLES_SCHEMA))
+    return spark.read.schema(empty.schema).parquet(output_dir).select(*STATS_COLUMNS)
 
 
 def cpu_windows(stats: DataFrame, width: str = "60 seconds") -> DataFrame:

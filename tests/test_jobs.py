@@ -131,3 +131,21 @@ def test_strict_load_takes_whole_files_or_nothing(spark, tmp_path):
     with pytest.raises(ValueError, match="2024-01-000.tsv, line 3"):
         jobs.load_dumps_strict(spark, source, str(tmp_path / "none"), stop_on_bad_count=True)
     assert not os.path.exists(tmp_path / "none")
+
+
+def test_pieces_of_a_month_are_loaded_one_by_one(spark, tmp_path):
+    # Dump lines written for this test.
+    first, second = (f"clickstream-zhwiki-2024-01-00{i}.tsv" for i in (0, 1))
+    out = str(tmp_path / "out")
+
+    def load(number, rows):
+        jobs.load_dumps_strict(spark, written(spark, rows, str(tmp_path / f"{number}.parquet")), out)
+        return {(r.file_name, r.prev_page, r.clicks) for r in spark.read.parquet(out).collect()}
+
+    load(1, [(first, 1, "A\tB\tlink\t5")])
+    both = load(2, [(second, 1, "C\tD\tlink\t6")])
+    assert both == {(first, "A", 5.0), (second, "C", 6.0)}
+    # A faulty piece leaves the store as it is; a corrected one replaces only itself.
+    assert load(3, [(second, 1, "C\tD\tlink\tmany")]) == both
+    assert load(4, [(second, 1, "C\tD\tlink\t7")]) == {(first, "A", 5.0), (second, "C", 7.0)}
+    assert load(5, [(first, 1, "prev_page\tcurr_page\ttype\tcount")]) == {(second, "C", 7.0)}

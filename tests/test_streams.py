@@ -57,12 +57,14 @@ def test_sample_two_days_late_is_kept(spark, tmp_path):
     now = dt.datetime(2024, 12, 5)
     new, old = [("docker_stats_r.csv", t, "w", "5%", "1GiB / 2GiB", "50%", now) for t in (1733356800, 1733184000)]
     landing, out, quarantine, ck = (str(tmp_path / k) for k in ("in", "out", "q", "ck"))
-    for row in (new, old, new):
+    stopped = (*new[:3], None, "-- / --", "--", now)
+    for row in (new, old, new, stopped, stopped):
         spark.createDataFrame([row], schema).coalesce(1).write.mode("append").parquet(landing)
-        started = samples.start_container_stats_stream(spark, landing, out, quarantine, ck)
-        for query in started if isinstance(started, list) else [started]:
-            query.awaitTermination()
+        query = samples.start_container_stats_stream(spark, landing, out, quarantine, ck)
+        query.awaitTermination()
+        assert not query.lastProgress or not query.lastProgress["stateOperators"]
     assert samples.read_container_stats(spark, out).count() == 2
+    assert spark.read.parquet(quarantine).count() == 1
 
 
 def test_late_view_gets_its_previous_view(spark, tmp_path):
