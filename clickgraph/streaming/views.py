@@ -1,13 +1,13 @@
 """Streaming monthly clickstream pairs from arriving page views.
 
 A view's pair depends on the visitor's previous view that UTC day, and views arrive
-up to hours late, so a late view can change the pair of the view after it.  Days are
-independent, though: each micro-batch appends its views to a staging table
-partitioned by day, then recomputes the pair counts of every day it touched from all
-staged views of that day (copies of a view id count once) and replaces those days'
-counts.  The result is exact however late or repeated the events are, needs no
-unbounded streaming state, and a re-run micro-batch rewrites the same days with the
-same counts.  Monthly pair counts are the sum of the day partitions.
+up to hours late, so a late view can change the pair of the view after it.  Each
+micro-batch appends its views to a staging table and looks only at the visitors it has,
+on the days it touches: their pairs before the batch are taken from the counts and their
+pairs with it are added.  What is stored is this difference, named by the batch, so a
+micro-batch that runs again replaces its own rows.  Monthly pair counts are the sum of all
+differences; they are exact however late or repeated the events are, and the stream
+keeps no state.
 """
 
 from __future__ import annotations
@@ -26,25 +26,28 @@ def day_number(ts) -> F.Column:
     return F.floor(F.unix_seconds(ts) / SECONDS_PER_DAY).cast("int")
 
 
-def day_pair_counts(views: DataFrame) -> DataFrame:
-    """Pair counts per UTC day of the given views (copies of a view id count once)."""
-    pairs = view_pairs(with_previous_page(clean_views(views)), "day")
-    return pairs.groupBy("day", *PAIR_KEYS).agg(F.count(F.lit(1)).cast("double").alias("clicks"))
+def pair_changes(views: DataFrame, is_new: F.Column) -> DataFrame:
+    """How the views that are new change the pair counts of all ``views``."""
+    def counted(some: DataFrame, sign: float) -> DataFrame:
+        return view_pairs(with_previous_page(clean_views(some))).withColumn("clicks", F.lit(sign))
+
+    changes = counted(views, 1.0).union(counted(views.where(~is_new), -1.0))
+    return changes.groupBy(*PAIR_KEYS).agg(F.sum("clicks").alias("clicks")).where("clicks != 0")
 
 
 def update_batch(batch: DataFrame, batch_id: int, staging_dir: str, counts_dir: str) -> None:
     spark = batch.sparkSession
-    staged = batch.withColumn("day", day_number(F.col("ts")))
-    (staged.withColumn("batch", F.lit(batch_id)).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("day", "batch").parquet(staging_dir))
+    staged = batch.withColumn("day", day_number(F.col("ts"))).withColumn("batch", F.lit(batch_id))
+    (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day", "batch").parquet(staging_dir))
     # The days one micro-batch touches span its event times: a handful of values.
     days = [r["day"] for r in staged.select("day").distinct().collect()]
     if not days:
         return
-    day_views = spark.read.parquet(staging_dir).where(F.col("day").isin(days)).drop("batch")
-    counts = day_pair_counts(day_views)
-    (counts.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("day").parquet(counts_dir))
+    stored = spark.read.schema(staged.schema).parquet(staging_dir).where(F.col("day").isin(days) & (F.col("batch") <= batch_id))
+    is_new = F.col("batch") == batch_id
+    visitors = stored.where(is_new).select("user_id", "day").distinct()
+    changes = pair_changes(stored.join(visitors, ["user_id", "day"], "left_semi"), is_new)
+    changes.write.mode("overwrite").parquet(f"{counts_dir}/batch={batch_id}")
 
 
 def start_view_pairs_stream(
@@ -70,5 +73,5 @@ def start_view_pairs_stream(
 
 def monthly_pair_counts(spark: SparkSession, counts_dir: str) -> DataFrame:
     """Current monthly pair counts: ``lang, period, prev_page, curr_page, link_type, clicks``."""
-    counts = spark.read.parquet(counts_dir)
-    return counts.groupBy(*PAIR_KEYS).agg(F.sum("clicks").alias("clicks"))
+    changes = spark.read.parquet(counts_dir)
+    return changes.groupBy(*PAIR_KEYS).agg(F.sum("clicks").alias("clicks")).where("clicks > 0")

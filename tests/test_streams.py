@@ -69,7 +69,7 @@ def test_sample_two_days_late_is_kept(spark, tmp_path):
 
 def test_late_view_gets_its_previous_view(spark, tmp_path):
     t = dt.datetime(2024, 10, 5, 12, 0, 0)
-    first = [(1, 7, t, "zh", "A", "search", t), (3, 7, t + dt.timedelta(minutes=10), "zh", "C", "link", t)]
+    first = [(9, 8, t, "zh", "A", "search", t), (1, 7, t, "zh", "A", "search", t), (3, 7, t + dt.timedelta(minutes=10), "zh", "C", "link", t)]
     # View 2 happened between them but arrives hours later; view 1 is delivered twice.
     late = [(2, 7, t + dt.timedelta(minutes=5), "zh", "B", "link", t + dt.timedelta(hours=5)),
             (1, 7, t, "zh", "A", "search", t + dt.timedelta(hours=5))]
@@ -84,3 +84,6 @@ def test_late_view_gets_its_previous_view(spark, tmp_path):
         "lang", "period", "prev_page", "curr_page", "link_type", "clicks").collect())
     assert got == want
     assert ("zh", 202410, "B", "C", "link", 1.0) in got
+    # The late batch only stores what it changes for its visitor.
+    changes = {tuple(r)[2:4] + (r.clicks,) for r in spark.read.parquet(f"{counts}/batch=1").drop("batch").collect()}
+    assert changes == {("A", "C", -1.0), ("A", "B", 1.0), ("B", "C", 1.0)}
