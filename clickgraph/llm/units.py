@@ -24,27 +24,28 @@ LATIN = re.compile("[\\x00-\u012f\u0131-\u017f]*")
 #: How a byte-level pre-tokenizer with ``use_regex`` splits text.
 BYTE_LEVEL = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 #: What a worker may hold of each kind of result, in bytes, and what Python adds to an entry.
-MAX_KEPT, ENTRY_BYTES = 48 << 20, 200
+MAX_KEPT, ENTRY_BYTES = 96 << 20, 200
 #: Characters that an Arrow batch may hold before it is cut into smaller ones.
 BATCH_CHARS = 8_000_000
 
 
 class Kept(dict):
-    """``kept[unit]`` is ``work(unit)``; all results are dropped when they fill ``MAX_KEPT``.
+    """``kept[unit]`` is ``work(unit)``, remembered within ``MAX_KEPT`` bytes.
 
+    When half of them are full, what was used since the last time stays and the rest goes.
     Units without white space can be whole texts, so their lengths count, not their number.
     """
 
     def __init__(self, work: Callable[[str], object]) -> None:
         super().__init__()
-        self.work, self.held = work, 0
+        self.work, self.held, self.older = work, 0, {}
 
     def __missing__(self, unit: str) -> object:
-        result = self.work(unit)
+        result = self.older[unit] if unit in self.older else self.work(unit)
         self.held += ENTRY_BYTES + 2 * len(unit) + (len(result) if isinstance(result, bytes) else 0)
-        if self.held > MAX_KEPT:
+        if 2 * self.held > MAX_KEPT:
+            self.older, self.held = dict(self), 0
             self.clear()
-            self.held = 0
         self[unit] = result
         return result
 
