@@ -1,6 +1,6 @@
 """Reject documents of poor quality with a cascade of rules, most worthwhile rule first.
 
-What a rule costs and how much it rejects is measured on a sample.  The rules then run in
+What a rule costs and how much it rejects is measured on a random sample.  The rules then run in
 the order of documents rejected per second, and a document that one of them rejects is not
 measured for the others.  The order changes only the cost: a document is kept when every
 rule accepts it.
@@ -10,6 +10,7 @@ Everything is a built-in expression, so the rules run inside the scan of the doc
 
 from __future__ import annotations
 
+import math
 import time
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
@@ -22,7 +23,12 @@ from clickgraph.session import scratch_path
 BLANKS = r"[\x20\x09-\x0D]+"
 LINE_BLANKS = " \t\x0b\x0c\r"
 SYMBOLS = r"[#*$%&|<>]"
+#: About so many documents are sampled, wherever they lie.
 SAMPLE_ROWS = 2000
+#: The fastest of so many runs over the sample counts; the first, which compiles, doesn't.
+RUNS = 3
+#: Costs below this many seconds can't be told apart.
+LEAST_COST = 0.01
 RUN = 5
 
 
@@ -105,23 +111,36 @@ RULES = (
 )
 
 
+def timed(sample: DataFrame, result: Column) -> tuple[float, int]:
+    """The seconds that the fastest run takes to find ``result`` in the sample, and the result."""
+    seconds = []
+    for _ in range(RUNS + 1):
+        began = time.monotonic()
+        # A frame that has run keeps its shuffled rows, so each run needs a new one.
+        value = sample.agg(result).collect()[0][0]
+        seconds.append(time.monotonic() - began)
+    return min(seconds[1:]), value
+
+
 def order_rules(docs: DataFrame, rules: Sequence[Rule] = RULES, text_col: str = "text") -> list[Rule]:
     """The rules by documents rejected per second on a sample, the best first.
 
-    The sample is at most SAMPLE_ROWS documents; rules that reject none of them come last,
-    the cheapest first.
+    A rule's cost is the time it adds to a run that only reads the sample, in powers of two,
+    so that chance doesn't decide between rules that cost about the same; these keep their
+    order.  Rules that reject none of the sample come last, the cheapest first.
     """
     spark = docs.sparkSession
     path = scratch_path(spark, "rule-sample")
     text = F.col(text_col).cast("string").alias("text")
-    docs.select(text).limit(SAMPLE_ROWS).withColumn("words", split_words(F.col("text"))).write.parquet(path)
+    share = min(1.0, SAMPLE_ROWS / max(docs.count(), 1))
+    docs.select(text).sample(share, seed=1).withColumn("words", split_words(F.col("text"))).write.parquet(path)
     sample = spark.read.parquet(path)
     found = measures(F.col("text"), F.col("words"))
+    reading, _ = timed(sample, F.sum(F.char_length("text") + F.size("words")))
     worth = {}
     for rule in rules:
-        began = time.monotonic()
-        rejected = sample.agg(F.count_if(rule.rejects(found))).first()[0]
-        cost = time.monotonic() - began
+        seconds, rejected = timed(sample, F.count_if(rule.rejects(found)))
+        cost = 2.0 ** round(math.log2(max(seconds - reading, LEAST_COST)))
         worth[rule.name] = (rejected / cost, -cost)
     return sorted(rules, key=lambda rule: worth[rule.name], reverse=True)
 

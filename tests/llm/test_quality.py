@@ -50,6 +50,24 @@ def test_cascade_keeps_what_every_rule_accepts(spark):
     assert quality.good_documents(docs.limit(0)).count() == 0
 
 
+def test_order_stays_from_run_to_run(spark):
+    # Made-up texts: half have too few words, the others too many marks.
+    docs = spark.createDataFrame([("a few words",), ("# word " * 400,)] * 800, "text string")
+    names = [[rule.name for rule in quality.order_rules(docs)] for _ in range(3)]
+    assert names[0][0] == "few_words" and [n[0] for n in names] == ["few_words"] * 3
+    assert all(set(n) == {rule.name for rule in quality.RULES} for n in names)
+
+
+def test_the_sample_is_not_gathered_by_one_task(spark, monkeypatch):
+    monkeypatch.setattr(quality, "SAMPLE_ROWS", 100)
+    docs = spark.range(4000).select(F.concat_ws(" ", F.array_repeat(F.lit("word"), 20)).alias("text")).repartition(8)
+    sizes = []
+    monkeypatch.setattr(quality, "timed", lambda sample, result: (sizes.append((sample.count(), len(sample.inputFiles()))), (0.0, 0))[1])
+    quality.order_rules(docs)
+    rows, files = sizes[0]
+    assert 50 < rows < 200 and files > 1
+
+
 def test_rules_that_reject_more_come_first(spark):
     docs = spark.createDataFrame([("# " * 20,)] * 50, "text string")
     never = quality.Rule("never", lambda m: m["n_words"] < 0)
