@@ -44,7 +44,8 @@ def two_step_paths(edges: DataFrame, k: int = 20) -> DataFrame:
         F.col("a").alias("src"),
         "mid",
         F.col("c").alias("dst"),
-        (F.col("t_in") * F.col("t_out") / F.col("w_out")).alias("est_clicks"),
+        # Null for a page that no click leaves, so it is on no path.
+        F.try_divide(F.col("t_in") * F.col("t_out"), "w_out").alias("est_clicks"),
     ).where(F.col("est_clicks") > 0)
     order = [F.col("est_clicks").desc(), F.col("src"), F.col("mid"), F.col("dst")]
     top = candidates.orderBy(*order).limit(k)

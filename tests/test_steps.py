@@ -89,6 +89,12 @@ def test_two_step_paths_equal_all_paths(spark):
     assert [(r.src, r.mid, r.dst) for r in sorted(got)] == want
 
 
+def test_no_two_step_path_through_a_page_without_clicks(spark):
+    edges = [("a", "b", 4.0), ("b", "c", 0.0), ("a", "d", 4.0), ("d", "c", 2.0)]
+    got = two_step_paths(spark.createDataFrame(edges, "src string, dst string, weight double")).collect()
+    assert list(map(tuple, got)) == [(1, "a", "d", "c", 4.0)]
+
+
 def test_click_distance(spark):
     links = [("A", "B"), ("A", "C"), ("B", "D"), ("C", "D"), ("D", "A"), ("E", "A"), ("A", "B")]
     edges = spark.createDataFrame([(*x, 1.0) for x in links], "src string, dst string, weight double")
