@@ -9,11 +9,13 @@ partitions.  Only one row per partition is aggregated to compute those offsets.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from clickgraph.session import checkpoint_root
+from clickgraph.session import checkpoint_root, scratch_path
 
 PARTITION_SHIFT = 33  # monotonically_increasing_id keeps the partition id above bit 33
 
@@ -50,3 +52,23 @@ def with_row_index(df: DataFrame, order: list[Column], name: str = "row_index")
         *[F.col(c) for c in df.columns],
     )
     return indexed
+
+
+def number_pages(edges: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``edges`` with a number in place of each page, and a table of ``node`` and its ``page``.
+
+    Numbers are hashes, so links get theirs without a join.  Should two pages share one, all
+    pages are numbered anew.
+    """
+    spark, path = edges.sparkSession, scratch_path(edges.sparkSession, "page-numbers")
+    pages = edges.select(F.explode(F.array("src", "dst")).alias("page")).distinct()
+    for seed in count():
+        pages.select(F.xxhash64("page", F.lit(seed)).alias("node"), "page").write.parquet(f"{path}/{seed}")
+        names = spark.read.parquet(f"{path}/{seed}")
+        if names.groupBy("node").count().filter("count > 1").isEmpty():
+            return edges.withColumns({end: F.xxhash64(end, F.lit(seed)) for end in ("src", "dst")}), names
+
+
+def named_pages(ranks: DataFrame, names: DataFrame) -> DataFrame:
+    """``ranks`` with pages in place of the numbers that ``number_pages`` gave them."""
+    return ranks.withColumnRenamed("page", "node").join(names, "node").select(ranks.columns)

@@ -26,6 +26,7 @@ Plan shape, chosen for very large graphs:
 * A source with more distinct targets than ``split_rows`` is split over several salt
   buckets; its rank row is copied to each bucket (a small stored table lists these hot
   sources; Spark broadcasts it if its bytes allow), so a hub page never lands in a single task.
+* Whole rankings run on numbers in place of page titles, which come back at the end.
 * Each round shuffles only rank rows (one per page and bucket) and the per-target
   partial sums; the sum is combined map-side before the shuffle.
 * Ranks are cut from the lineage with a reliable checkpoint every few rounds (every
@@ -43,6 +44,7 @@ from typing import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clickgraph.operators.indexing import named_pages, number_pages
 from clickgraph.session import checkpoint_root, scratch_path, stored_buckets
 
 UNIFORM = "uniform"
@@ -375,8 +377,9 @@ def rank_graph(
 ) -> DataFrame:
     """Prepare ``edges`` and return the ranks after ``rounds`` rounds of ``variant``."""
     share = WEIGHTED if variant == WEIGHTED else UNIFORM
+    edges, names = number_pages(edges)
     graph = prepare_graph(edges, share, keys, with_vertices=(variant == TEXTBOOK), split_rows=split_rows)
-    return run_pagerank(graph, variant, rounds, damping, dangling).ranks
+    return named_pages(run_pagerank(graph, variant, rounds, damping, dangling).ranks, names)
 
 
 def in_weight_score(edges: DataFrame, damping: float = DAMPING) -> DataFrame:

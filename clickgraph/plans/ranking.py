@@ -12,7 +12,8 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickgraph.operators import cleaning, graph, pagerank, periods, ranking
+from clickgraph.operators import cleaning, pagerank, periods, ranking
+from clickgraph.operators.indexing import named_pages, number_pages
 from clickgraph.operators.views import views_to_clickstream
 from clickgraph.plans.clickstream import DEFAULT_LANG, edges
 from clickgraph.plans.rank_sql import D, graph_rank_sql, rank_rounds, rank_support
@@ -93,9 +94,10 @@ def pagerank_converged(
     max_iterations: int = 100,
 ) -> DataFrame:
     """Textbook rounds until the summed absolute change falls below ``tol``."""
-    g = pagerank.prepare_graph(edges(spark, data_dir), pagerank.UNIFORM, with_vertices=True)
+    numbered, names = number_pages(edges(spark, data_dir))
+    g = pagerank.prepare_graph(numbered, pagerank.UNIFORM, with_vertices=True)
     result = pagerank.run_pagerank(g, pagerank.TEXTBOOK, max_iterations, dangling=dangling, tol=tol)
-    return result.ranks.select(
+    return named_pages(result.ranks, names).select(
         "page",
         "rank",
         F.lit(result.rounds_run).cast("int").alias("iterations"),
@@ -123,10 +125,11 @@ PAGERANK_CONVERGED_SQL = _converged_sql()
 
 def source_ranks(e: DataFrame, *keys: str) -> DataFrame:
     """Uniform ranks of the pages that are sources, for each graph of ``keys``."""
-    g = pagerank.prepare_graph(e, pagerank.UNIFORM, keys)
+    numbered, names = number_pages(e)
+    g = pagerank.prepare_graph(numbered, pagerank.UNIFORM, keys)
     ranks = pagerank.run_pagerank(g, pagerank.UNIFORM).ranks
     sources = g.sources.select(*keys, F.col("src").alias("page"))
-    return ranks.join(sources, [*keys, "page"], "left_semi").select(*keys, "page", "rank")
+    return named_pages(ranks.join(sources, [*keys, "page"], "left_semi").select(*keys, "page", "rank"), names)
 
 
 def pagerank_per_month(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -171,7 +174,7 @@ def rank_mass_by_round(spark: SparkSession, data_dir: str, rounds: int = 10) ->
 
     A round that leaves no page with a rank has 0 pages and a total of 0.
     """
-    e = edges(spark, data_dir)
+    e, _ = number_pages(edges(spark, data_dir))
     by_degree = pagerank.prepare_graph(e, pagerank.UNIFORM, with_vertices=True)
     graphs = {
         pagerank.UNIFORM: by_degree,
@@ -292,17 +295,16 @@ FROM ra FULL OUTER JOIN rb ON ra.page = rb.page"""
 
 def variant_rank_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """The four ranking variants side by side for every page."""
-    e = edges(spark, data_dir)
-    pages = graph.all_pages(e)
+    e, names = number_pages(edges(spark, data_dir))
     by_degree = pagerank.prepare_graph(e, pagerank.UNIFORM, with_vertices=True)
+    by_weight = pagerank.prepare_graph(e, pagerank.WEIGHTED)
     uni = pagerank.run_pagerank(by_degree, pagerank.UNIFORM).ranks.withColumnRenamed("rank", "uniform_rank")
-    wei = pagerank.rank_graph(e, pagerank.WEIGHTED).withColumnRenamed("rank", "weighted_rank")
+    wei = pagerank.run_pagerank(by_weight, pagerank.WEIGHTED).ranks.withColumnRenamed("rank", "weighted_rank")
     tex = pagerank.run_pagerank(by_degree, pagerank.TEXTBOOK).ranks.withColumnRenamed("rank", "textbook_rank")
     inw = pagerank.in_weight_score(e).select("page", F.col("score").alias("in_weight_score"))
-    return (
-        pages.join(uni, "page", "left").join(wei, "page", "left").join(tex, "page", "left").join(inw, "page", "left")
-        .select("page", "uniform_rank", "weighted_rank", "textbook_rank", "in_weight_score")
-    )
+    # Every page has a textbook rank.
+    found = tex.join(uni, "page", "left").join(wei, "page", "left").join(inw, "page", "left")
+    return named_pages(found, names).select("page", "uniform_rank", "weighted_rank", "textbook_rank", "in_weight_score")
 
 
 def _comparison_sql() -> str:

@@ -122,3 +122,16 @@ def test_mass_has_every_round(spark, tmp_path):
         pages = {r.round_no: r.pages for r in got if r.variant == "uniform"}
         assert [pages[k] for k in range(4)] == ([2, 2, 1, 0] if graph else [0, 0, 0, 0])
     assert spark.catalog.listTables() == []
+
+
+def test_rounds_of_a_whole_ranking_move_numbers_instead_of_titles(spark, monkeypatch):
+    kinds, prepare = [], pr.prepare_graph
+
+    def keep(edges, *args, **kwargs):
+        kinds.extend(edges.schema[c].dataType.simpleString() for c in ("src", "dst"))
+        return prepare(edges, *args, **kwargs)
+
+    monkeypatch.setattr(pr, "prepare_graph", keep)
+    edges = spark.createDataFrame([("a", "b", 1.0), ("b", "a", 1.0)], "src string, dst string, weight double")
+    assert {r.page: round(r.rank, 9) for r in pr.rank_graph(edges, pr.UNIFORM).collect()} == {"a": 1.0, "b": 1.0}
+    assert kinds == ["bigint", "bigint"]
