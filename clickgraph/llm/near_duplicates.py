@@ -6,9 +6,11 @@ that no similar pair crosses, and each block has a tree:
 
 1. Documents with equal sets count as one from here on.
 2. The elements are dealt into a few more parts than two similar sets can have different
-   elements, so similar sets have a part in common.  Chains of sets with common parts are the
-   blocks.  Shingles that many documents share would chain documents that are not alike; so
-   the most frequent ones are left out first, and taken in only by sets with little else.
+   elements, so similar sets have a part in common.  Shingles that many documents share would
+   bring documents together that are not alike; so the most frequent ones are left out first,
+   and taken in only by sets with little else.  The more documents there are, the more have a
+   part in common by chance.  Small sketches tell most of these apart, and chains of the
+   others are the blocks.
 3. Each block is joined by its signature tree.  A block of more than ``BLOCK_SETS`` sets is
    cut by size, and every pair of its cuts that may hold similar sets is joined on its own.
 4. The links found make up the groups.
@@ -42,6 +44,8 @@ FREQUENT_BATCH_BYTES = 16 << 20
 MAX_FREQUENT = 1_000_000
 #: Dealings without frequent shingles before those of whole sets.
 RARE_DEALINGS = 2
+#: Bits of a set's sketch, which tells sets of up to about twice as many elements apart.
+SKETCH_BITS = 2048
 #: Rows of which a table is small enough to be sent to every executor.
 BROADCAST_ROWS = 500_000
 
@@ -108,6 +112,29 @@ def is_in(found: np.ndarray, sorted_values: np.ndarray) -> np.ndarray:
     return sorted_values[np.minimum(at, len(sorted_values) - 1)] == found
 
 
+def sketch(found: np.ndarray) -> bytes:
+    """For each hash value of SKETCH_BITS, whether an odd number of the elements have it.
+
+    Two sets differ in at least as many elements as their sketches have different bits.
+    """
+    odd = np.bincount((found & np.uint64(SKETCH_BITS - 1)).astype(np.int64), minlength=SKETCH_BITS) & 1
+    return np.packbits(odd.astype(bool)).tobytes()
+
+
+def sketch_links(sketches: np.ndarray, sizes: np.ndarray, percent: int) -> Iterator[tuple[int, int]]:
+    """Pairs of rows whose chains connect all sets that may be similar by their sketches."""
+    left = np.arange(len(sizes))
+    while len(left):
+        reached, left = [left[0]], left[1:]
+        while reached and len(left):
+            one = reached.pop()
+            differ = np.bitwise_count(sketches[left] ^ sketches[one]).sum(1, dtype=np.int64)
+            near = (100 + percent) * differ <= (100 - percent) * (sizes[left] + sizes[one])
+            yield from ((one, other) for other in left[near])
+            reached.extend(left[near])
+            left = left[~near]
+
+
 def frequent_shingles(docs: DataFrame) -> np.ndarray:
     """The shingles of most sets, ascending: at most MAX_FREQUENT of those that FREQUENT_SETS
     different sets of some batch have."""
@@ -124,8 +151,8 @@ def frequent_shingles(docs: DataFrame) -> np.ndarray:
 
 
 def shingle_table(docs: DataFrame, percent: int) -> tuple[DataFrame, DataFrame]:
-    """For rows ``id``, ``text``: one frame with their set's size and digest (``a``, ``b``),
-    and one with ``key`` and ``a`` for each part of each set."""
+    """For rows ``id``, ``text``: one frame with their set's size, digest (``a``, ``b``)
+    and sketch, and one with ``key`` and ``a`` for each part of each set."""
     id_type = docs.schema["id"].dataType.simpleString()
     frequent = docs.sparkSession.sparkContext.broadcast(frequent_shingles(docs))
 
@@ -133,7 +160,7 @@ def shingle_table(docs: DataFrame, percent: int) -> tuple[DataFrame, DataFrame]:
         for part in (part for batch in batches for part in slices(batch, "text", SLICE_BYTES)):
             sets = list(shingle_sets(part.column("text")))
             a, b = zip(*map(digest, sets))
-            yield pa.record_batch([part.column("id"), pa.array(map(len, sets), pa.int64()), a, b], ["id", "n", "a", "b"])
+            yield pa.record_batch([part.column("id"), pa.array(map(len, sets), pa.int64()), a, b, pa.array(map(sketch, sets), pa.binary())], ["id", "n", "a", "b", "sketch"])
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in (part for batch in batches for part in slices(batch, "text", SLICE_BYTES)):
@@ -143,14 +170,55 @@ def shingle_table(docs: DataFrame, percent: int) -> tuple[DataFrame, DataFrame]:
                 names = np.repeat([digest(found)[0] for found in sets], [len(k) for k in keys])
                 yield pa.record_batch([np.concatenate(keys).view(np.int64), names], ["key", "a"])
 
-    return docs.mapInArrow(describe, f"id {id_type}, n long, a long, b long"), docs.mapInArrow(deal, "key long, a long")
-
-
-def blocks_of(keys: DataFrame) -> DataFrame:
-    """``a`` and ``block`` for every set that has a part in common with another one."""
-    # A running minimum needs no memory for the rows of a key, however many there are.
-    so_far = Window.partitionBy("key").orderBy("a").rowsBetween(Window.unboundedPreceding, 0)
-    links = keys.select("a", F.min("a").over(so_far).alias("b")).filter("a != b").distinct()
+    return docs.mapInArrow(describe, f"id {id_type}, n long, a long, b long, sketch binary"), docs.mapInArrow(deal, "key long, a long")
+
+
+def blocks_of(keys: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """``a`` and ``block`` for every set that may be similar to another one, by a common part
+    and the sketches in ``sets`` (``a``, ``n``, ``sketch``)."""
+    spark, path = keys.sparkSession, scratch_path(keys.sparkSession, "common-parts")
+    # Looking one row back needs no memory for the rows of a key, however many there are.
+    before = F.lag("a").over(Window.partitionBy("key").orderBy("a"))
+    keys.select("key", "a", before.alias("b")).filter("a != b").write.parquet(path)
+    beside = spark.read.parquet(path)
+    # Copies have many parts in common; one of those that the same sets have will do.
+    holders = beside.select("key", F.explode(F.array("a", "b")).alias("a")).distinct()
+    names = holders.groupBy("key").agg(
+        F.count("*").alias("holders"), *(F.bit_xor(F.xxhash64("a", F.lit(i))).alias(f"name{i}") for i in range(2)))
+    group = ["holders", "name0", "name1"]
+    small = holders.join(names.filter(F.col("holders") <= BLOCK_SETS), "key").select(*group, "a").distinct()
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = None
+        for batch in batches:
+            rows = pa.Table.from_batches([batch])
+            held = (rows if held is None else pa.concat_tables([held, rows])).combine_chunks()
+            ends = group_ends(held)
+            # More rows of the last group may follow.
+            if len(ends) > 1:
+                yield links_of(held, ends[:-1])
+                held = held.slice(ends[-2])
+        if held is not None and len(held):
+            yield links_of(held, group_ends(held))
+
+    def group_ends(rows: pa.Table) -> np.ndarray:
+        columns = [rows.column(name).to_numpy() for name in group]
+        return np.append(np.flatnonzero(np.any([c[1:] != c[:-1] for c in columns], axis=0)) + 1, len(rows))
+
+    def links_of(rows: pa.Table, ends: np.ndarray) -> pa.RecordBatch:
+        rows = rows.slice(0, ends[-1])
+        sketches = np.frombuffer(b"".join(rows.column("sketch").to_pylist()), np.uint64).reshape(len(rows), -1)
+        sizes, names = rows.column("n").to_numpy(), rows.column("a").to_numpy()
+        found = [(start + x, start + y) for start, end in zip([0, *ends], ends)
+                 for x, y in sketch_links(sketches[start:end], sizes[start:end], percent)]
+        x, y = np.array(found, np.int64).reshape(-1, 2).T
+        return pa.record_batch([names[x], names[y]], ["a", "b"])
+
+    # All rows of a group are in one task, one after the other.
+    sketched = small.join(sets, "a").select(*group, "a", "n", "sketch").repartition(*group).sortWithinPartitions(*group)
+    links = sketched.mapInArrow(compare, "a long, b long")
+    # Parts that very many sets have connect them all.
+    links = links.union(beside.join(names.filter(F.col("holders") > BLOCK_SETS), "key").select("a", "b"))
     return connected_components(links).withColumnsRenamed({"node": "a", "root": "block"})
 
 
@@ -209,7 +277,8 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 80, id_col: str = "doc
     rows.write.parquet(f"{path}/rows")
     rows = spark.read.parquet(f"{path}/rows")
     distinct = rows.filter("n > 0").groupBy("a", "b", "n").agg(F.min("id").alias("id"))
-    links = join_blocks(docs, distinct.join(blocks_of(keys), "a"), percent)
+    sets = rows.filter("n > 0").select("a", "n", "sketch").distinct()
+    links = join_blocks(docs, distinct.join(blocks_of(keys, sets, percent), "a"), percent)
     groups = connected_components(links)
     named = distinct.withColumn("node", F.struct("a", "b")).join(groups, "node", "left")
     named = named.withColumn("root", F.coalesce("root", "node"))

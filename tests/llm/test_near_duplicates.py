@@ -87,6 +87,31 @@ def test_similar_sets_always_share_a_key():
             assert np.intersect1d(module.part_keys(a, 80, frequent), module.part_keys(b, 80, frequent)).size
 
 
+def test_common_parts_alone_make_no_block(spark):
+    chance = np.random.default_rng(3)
+    # Each set has a part in common with the next one, but only the first two are similar.
+    sets = [np.unique(chance.integers(0, 2**63, 300, np.uint64)) for _ in range(40)]
+    sets[1] = np.unique(np.concatenate([sets[0][20:], sets[1][:20]]))
+    keys = spark.createDataFrame([(i + j, i) for i in range(40) for j in (0, 1)], "key long, a long")
+    rows = [(i, len(s), bytearray(module.sketch(s))) for i, s in enumerate(sets)]
+    found = module.blocks_of(keys, spark.createDataFrame(rows, "a long, n long, sketch binary"), 80)
+    assert sorted(map(tuple, found.select("a", "block").collect())) == [(0, 0), (1, 0)]
+
+
+def test_sketches_connect_all_similar_sets():
+    chance = np.random.default_rng(5)
+    for size in (1, 5, 40, 300, 5000):
+        base = np.unique(chance.integers(0, 2**63, size, np.uint64))
+        sets = [np.unique(np.concatenate([base[gone:], chance.integers(0, 2**63, gone, np.uint64)]))
+                for gone in chance.integers(0, size // 9 + 1, 12)]
+        sketches = np.array([np.frombuffer(module.sketch(s), np.uint64) for s in sets])
+        links = list(module.sketch_links(sketches, np.array([len(s) for s in sets]), 80))
+        reached = {0}
+        for _ in sets:
+            reached |= {i for link in links if reached & set(link) for i in link}
+        assert len(reached) == len(sets)
+
+
 def test_tree_finds_every_group():
     chance = np.random.default_rng(4)
     base = [np.unique(chance.integers(0, 2**63, n, np.uint64)) for n in chance.integers(1, 200, 60)]
