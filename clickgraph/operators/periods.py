@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 FIRST_PERIOD = 202304
@@ -41,19 +41,6 @@ def merge_periods(valid: DataFrame, first: int = FIRST_PERIOD, last: int = LAST_
     )
 
 
-def month_window_edges(edges: DataFrame, windows=MONTH_WINDOWS, first: int = FIRST_PERIOD) -> DataFrame:
-    """Tag edges with every month window that contains their period.
-
-    An edge of month p belongs to the window of m months when p falls among the first
-    m months; windows are nested, so each edge is copied at most ``len(windows)`` times
-    and all windows can be ranked together, keyed by ``months``.
-    """
-    last_of = {m: window_last_period(m, first) for m in windows}
-    tags = F.array(
-        *[F.when(F.col("period").between(first, last), F.lit(m)) for m, last in last_of.items()]
-    )
-    return (
-        edges.select("*", F.explode(tags).alias("months"))
-        .where(F.col("months").isNotNull())
-        .withColumn("months", F.col("months").cast("int"))
-    )
+def in_window(months: int, first: int = FIRST_PERIOD) -> Column:
+    """Whether a row's period is among the first ``months`` months."""
+    return F.col("period").between(first, window_last_period(months, first))

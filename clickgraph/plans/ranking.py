@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from clickgraph.operators import cleaning, pagerank, periods, ranking
 from clickgraph.operators.indexing import named_pages, number_pages
+from clickgraph.operators.joint_ranking import Ranking, joint_rounds, prepare_joint
 from clickgraph.operators.views import views_to_clickstream
 from clickgraph.plans.clickstream import DEFAULT_LANG, edges
 from clickgraph.plans.rank_sql import D, graph_rank_sql, rank_rounds, rank_support
@@ -146,13 +147,17 @@ WHERE (g, page) IN (SELECT (g, src) FROM ge)"""
 
 
 def pagerank_month_windows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Uniform PageRank on the first 6, 9, 12, 15 and 18 months, all windows in one loop."""
-    # Merged per month first, so that windows copy pairs and not edge rows.
-    monthly = edges(spark, data_dir, DEFAULT_LANG, "period").groupBy("src", "dst", "period").agg(
-        F.count(F.lit(1)).alias("rows"), F.sum("weight").alias("weight")
-    )
-    e = periods.month_window_edges(monthly).drop("period")
-    return source_ranks(e, "months")
+    """Uniform PageRank on the first 6, 9, 12, 15 and 18 months, all windows in the same rounds."""
+    e, names = number_pages(edges(spark, data_dir, DEFAULT_LANG, "period").where(periods.in_window(max(periods.MONTH_WINDOWS))))
+    windows = {f"first_{m}": m for m in periods.MONTH_WINDOWS}
+    g = prepare_joint(e, names, {name: Ranking(pagerank.UNIFORM, periods.in_window(m)) for name, m in windows.items()})
+    [ranks] = joint_rounds(g)
+    is_source = g.sources.select("page", *(F.col(name).isNotNull().alias(f"{name}_source") for name in windows))
+    per_window = F.array(*(
+        F.struct(F.lit(m).alias("months"), F.when(F.col(f"{name}_source"), F.col(name)).alias("rank")) for name, m in windows.items()
+    ))
+    found = named_pages(ranks.join(is_source, "page").select("page", per_window.alias("windows")), names)
+    return found.select("page", F.inline("windows")).where(F.col("rank").isNotNull()).select("months", "page", "rank")
 
 
 def _window_ge() -> str:
