@@ -21,6 +21,9 @@ from clickgraph.plans.rank_sql import D, graph_rank_sql, rank_rounds, rank_suppo
 from clickgraph.plans.sql import CLEAN_EDGES_PREFIX
 from clickgraph.session import read_table
 
+#: The variants that run in rounds, each on all edge rows.
+VARIANTS = {variant: Ranking(variant) for variant in (pagerank.UNIFORM, pagerank.WEIGHTED, pagerank.TEXTBOOK)}
+
 ALL_EDGES = "SELECT 0 AS g, src, dst, weight FROM edges"
 
 
@@ -301,14 +304,10 @@ FROM ra FULL OUTER JOIN rb ON ra.page = rb.page"""
 def variant_rank_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """The four ranking variants side by side for every page."""
     e, names = number_pages(edges(spark, data_dir))
-    by_degree = pagerank.prepare_graph(e, pagerank.UNIFORM, with_vertices=True)
-    by_weight = pagerank.prepare_graph(e, pagerank.WEIGHTED)
-    uni = pagerank.run_pagerank(by_degree, pagerank.UNIFORM).ranks.withColumnRenamed("rank", "uniform_rank")
-    wei = pagerank.run_pagerank(by_weight, pagerank.WEIGHTED).ranks.withColumnRenamed("rank", "weighted_rank")
-    tex = pagerank.run_pagerank(by_degree, pagerank.TEXTBOOK).ranks.withColumnRenamed("rank", "textbook_rank")
+    [ranks] = joint_rounds(prepare_joint(e, names, VARIANTS))
     inw = pagerank.in_weight_score(e).select("page", F.col("score").alias("in_weight_score"))
     # Every page has a textbook rank.
-    found = tex.join(uni, "page", "left").join(wei, "page", "left").join(inw, "page", "left")
+    found = ranks.withColumnsRenamed({v: f"{v}_rank" for v in VARIANTS}).join(inw, "page", "left")
     return named_pages(found, names).select("page", "uniform_rank", "weighted_rank", "textbook_rank", "in_weight_score")
 
 
