@@ -182,26 +182,15 @@ def rank_mass_by_round(spark: SparkSession, data_dir: str, rounds: int = 10) ->
 
     A round that leaves no page with a rank has 0 pages and a total of 0.
     """
-    e, _ = number_pages(edges(spark, data_dir))
-    by_degree = pagerank.prepare_graph(e, pagerank.UNIFORM, with_vertices=True)
-    graphs = {
-        pagerank.UNIFORM: by_degree,
-        pagerank.WEIGHTED: pagerank.prepare_graph(e, pagerank.WEIGHTED),
-        pagerank.TEXTBOOK: by_degree,
-    }
-    traces = []
-    for variant, g in graphs.items():
-        for t in pagerank.run_pagerank(g, variant, rounds, trace=True).trace:
-            traces.append(t.select(F.lit(variant).alias("variant"), "round_no", "pages", "total_rank"))
-    wanted = spark.range(rounds + 1).select(
-        F.explode(F.array(*map(F.lit, graphs))).alias("variant"), F.col("id").cast("int").alias("round_no")
-    )
-    return wanted.join(reduce(DataFrame.unionByName, traces), ["variant", "round_no"], "left").select(
-        "variant",
-        "round_no",
-        F.coalesce("pages", F.lit(0)).cast("bigint").alias("pages"),
-        F.coalesce("total_rank", F.lit(0.0)).alias("total_rank"),
-    )
+    g = prepare_joint(*number_pages(edges(spark, data_dir)), VARIANTS)
+    masses = []
+    for k, ranks in enumerate(joint_rounds(g, rounds, every=True)):
+        sums = ranks.agg(*(F.struct(F.count(v).alias("pages"), F.sum(v).alias("total_rank")).alias(v) for v in VARIANTS))
+        rows = F.explode(F.array(*(F.struct(F.lit(v).alias("variant"), F.col(v).alias("mass")) for v in VARIANTS))).alias("row")
+        masses.append(sums.select(rows).select(
+            "row.variant", F.lit(k).alias("round_no"), "row.mass.pages", F.coalesce("row.mass.total_rank", F.lit(0.0)).alias("total_rank")
+        ))
+    return reduce(DataFrame.unionByName, masses)
 
 
 def _mass_sql() -> str:

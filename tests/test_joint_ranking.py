@@ -44,6 +44,7 @@ def test_a_round_moves_each_link_once_for_all_rankings(spark):
 @pytest.mark.parametrize("query,rankings", [
     ("pagerank_month_windows", 5),
     ("variant_rank_comparison", 3),
+    ("rank_mass_by_round", 3),
 ])
 def test_rankings_of_a_query_share_their_rounds(spark, sf001, monkeypatch, query, rankings):
     together, one_round = [], jr.joint_round
