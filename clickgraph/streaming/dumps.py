@@ -17,8 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from clickgraph.functions.text import dump_period
-from clickgraph.plans.jobs import prepared_rows
+from clickgraph.plans.jobs import classify_wiki, split_outcomes
 from clickgraph.schemas import DUMP_LINE_SCHEMA
 
 BATCH_COLUMN = "ingest_batch"
@@ -39,17 +38,23 @@ def _append_new(lines: DataFrame, months: list[int], path: str, batch_id: int) -
         stored = spark.read.schema(f"file_name string, line_no bigint, period int, {BATCH_COLUMN} bigint").parquet(path)
         seen = stored.where(F.col("period").isin(months) & (F.col(BATCH_COLUMN) < batch_id))
         lines = lines.join(seen.select(*LINE_KEY), LINE_KEY, "left_anti")
-    (lines.withColumn(BATCH_COLUMN, F.lit(batch_id)).write.mode("overwrite")
+    # Few files for each month, however many tasks parsed the lines.
+    (lines.hint("rebalance", "period").withColumn(BATCH_COLUMN, F.lit(batch_id)).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("period", BATCH_COLUMN).parquet(path))
 
 
 def ingest_batch(batch: DataFrame, batch_id: int, output_dir: str, quarantine_dir: str, lang: str) -> None:
     """Process one micro-batch of dump lines (see the module description)."""
-    # The months that a micro-batch touches: a handful of values.
-    months = [r["period"] for r in batch.select(dump_period(F.col("file_name")).alias("period")).distinct().collect()]
-    rows, refused = prepared_rows(batch, lang)
-    _append_new(rows.select(*INGESTED_COLUMNS), months, output_dir, batch_id)
-    _append_new(refused, months, quarantine_dir, batch_id)
+    # Every output reads the parsed lines; kept for the micro-batch, each line is parsed once.
+    classified = classify_wiki(batch, lang).persist()
+    try:
+        # The months that a micro-batch touches: a handful of values.
+        months = [r["period"] for r in classified.select("period").distinct().collect()]
+        rows, refused = split_outcomes(classified)
+        _append_new(rows.select(*INGESTED_COLUMNS), months, output_dir, batch_id)
+        _append_new(refused, months, quarantine_dir, batch_id)
+    finally:
+        classified.unpersist()
 
 
 def start_click_lines_stream(

@@ -50,6 +50,21 @@ def test_dump_file_in_parts_keeps_all_its_lines(spark, tmp_path):
     assert [r.line_no for r in spark.read.parquet(quarantine).collect()] == [4]
 
 
+def test_dump_lines_are_parsed_once_for_all_outputs(spark, tmp_path, monkeypatch):
+    # Dump lines written for this test.
+    name, plans, append = "clickstream-zhwiki-2024-01-000.tsv", [], dumps._append_new
+
+    def keep(lines, *args):
+        plans.append(lines._jdf.queryExecution().executedPlan().toString())
+        append(lines, *args)
+
+    monkeypatch.setattr(dumps, "_append_new", keep)
+    batch = spark.createDataFrame([(name, 1, "A\tB\tlink\t5"), (name, 2, "bad")], LINES)
+    dumps.ingest_batch(batch, 0, str(tmp_path / "out"), str(tmp_path / "quarantine"), "zh")
+    assert len(plans) == 2 and all("InMemoryTableScan" in plan for plan in plans)
+    assert [r.line_no for r in dumps.read_ingested(spark, str(tmp_path / "out")).collect()] == [1]
+
+
 def test_sample_two_days_late_is_kept(spark, tmp_path):
     # Container samples written for this test; the second is two days older than the first.
     schema = ("file_name string, time_s long, container string, cpu_perc string, mem_usage string, "
